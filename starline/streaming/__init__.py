@@ -1,0 +1,9 @@
+"""Streaming entry points.
+
+The star schema is rebuilt by full, idempotent batch refreshes: every table is
+replaced whole from complete source snapshots, and no job keeps state between runs.
+There is therefore no streaming operator here. A deployment that wants the tables
+refreshed as new source snapshots land schedules ``starline.plans.refresh`` (or
+``resume_refresh``) on each snapshot; the input fingerprints recorded on the stored
+tables make a rerun on unchanged inputs cheap to detect.
+"""
