@@ -33,6 +33,8 @@ from starline.functions.casts import lax_int, safe_int
 from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, replicate_rows, salt_rows
 
 _LK, _RK, _LS, _RS = "__left_key", "__right_key", "__left_salt", "__right_salt"
+# Default of ``hot_table``: count the hot keys on the joined side itself.
+DETECT = "detect"
 _CASTS = ("none", "left", "right", "both")
 
 
@@ -81,7 +83,7 @@ def key_join(
     hot: str | None = None,
     salt_by: list[str] | None = None,
     extra: Column | None = None,
-    hot_table: DataFrame | None = None,
+    hot_table: DataFrame | None | str = DETECT,
     broadcast: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
@@ -91,9 +93,9 @@ def key_join(
     detected and split (``"left"``, ``"right"`` or None). ``salt_by`` lists the salted
     side's columns that tell its rows apart (default: all of them). ``extra`` is a
     further join condition; a left row whose key matches but fails it counts as
-    unmatched. ``hot_table`` supplies the hot keys (from ``hot_keys``) instead of
-    counting them on the joined side, e.g. from the source table a derived side comes
-    from. ``broadcast=True`` broadcasts the right side instead of shuffling both; use
+    unmatched. ``hot_table`` supplies the hot keys (the result of ``hot_keys``, None
+    when there are none) instead of counting them on the joined side, e.g. from the
+    source table a derived side comes from. ``broadcast=True`` broadcasts the right side instead of shuffling both; use
     it only for a side whose size has been checked (see ``fits_broadcast``).
     """
     if extra is not None and hot == "right":
@@ -118,7 +120,7 @@ def key_join(
 
     hot_df = None
     if hot == "left":
-        hot_df = hot_table if hot_table is not None else hot_keys(lk_df, _LK, policy)
+        hot_df = hot_keys(lk_df, _LK, policy) if isinstance(hot_table, str) else hot_table
     salt_basis = [F.col(c) for c in salt_by] if salt_by else None
     ls = salt_rows(lk_df, _LK, _LS, hot_df, salt_basis, spread_nulls=(how == "left"), policy=policy)
     rs = replicate_rows(rk_df, _RK, _RS, hot_df)
