@@ -1,16 +1,18 @@
 """Relational operators for dirty keys: key joins, interval joins, skew handling, row operators."""
 
 from starline.operators.intervals import interval_coverage, interval_join
-from starline.operators.joins import fits_broadcast, join_keys, key_join, lookup_key
+from starline.operators.joins import fits_broadcast, fits_broadcast_many, join_keys, key_join, lookup_key
 from starline.operators.rows import distinct_rows, project, rename, sort_nulls_first
-from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys
+from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, hot_keys_many
 
 __all__ = [
     "DEFAULT_POLICY",
     "SkewPolicy",
     "distinct_rows",
     "fits_broadcast",
+    "fits_broadcast_many",
     "hot_keys",
+    "hot_keys_many",
     "interval_coverage",
     "interval_join",
     "join_keys",

@@ -34,13 +34,12 @@ from starline.operators.skew import DEFAULT_POLICY, SkewPolicy
 BROADCAST_ROWS = 200_000
 _BIN = "__bin"
 _P_BIN = "__point_bin"
-_EPOCH = F.lit("1970-01-01").cast("date")
 
 
 def _day_number(c: Column) -> Column:
     # Days since 1970-01-01 of the calendar day of a date or timestamp. Going through
     # a date keeps this free of the session time zone for timestamp_ntz values.
-    return F.datediff(F.to_date(c), _EPOCH)
+    return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date"))
 
 
 def _check_bin_days(bin_days: int) -> int:

@@ -116,7 +116,8 @@ def key_join(
             cond = cond & extra
         return lk_df.join(F.broadcast(rk_df), cond, how).select(*left_cols, *right_cols)
     if hot == "right":
-        return _right_hot_join(lk_df, rk_df, how, left_cols, right_cols, salt_by, policy)
+        hot_df = hot_keys(rk_df, _RK, policy) if isinstance(hot_table, str) else hot_table
+        return _right_hot_join(lk_df, rk_df, how, left_cols, right_cols, salt_by, hot_df, policy)
 
     hot_df = None
     if hot == "left":
@@ -130,8 +131,7 @@ def key_join(
     return ls.join(rs, cond, how).select(*left_cols, *right_cols)
 
 
-def _right_hot_join(lk_df, rk_df, how, left_cols, right_cols, salt_by, policy) -> DataFrame:
-    hot_df = hot_keys(rk_df, _RK, policy)
+def _right_hot_join(lk_df, rk_df, how, left_cols, right_cols, salt_by, hot_df, policy) -> DataFrame:
     salt_basis = [F.col(c) for c in salt_by] if salt_by else None
     if hot_df is None:
         ls = salt_rows(lk_df, _LK, _LS, None, spread_nulls=(how == "left"), policy=policy)
@@ -154,7 +154,20 @@ def _right_hot_join(lk_df, rk_df, how, left_cols, right_cols, salt_by, policy) -
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return fits_broadcast_many({"df": df}, max_rows)["df"]
+
+
+def fits_broadcast_many(dfs: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
+    """``fits_broadcast`` for several DataFrames, counted together in one job."""
+    branches = [
+        df.limit(max_rows + 1).groupBy().count().select(F.lit(name).alias("name"), "count")
+        for name, df in dfs.items()
+    ]
+    union = branches[0]
+    for b in branches[1:]:
+        union = union.unionByName(b)
+    counts = {r["name"]: r["count"] for r in union.collect()}
+    return {name: counts[name] <= max_rows for name in dfs}
 
 
 def lookup_key(

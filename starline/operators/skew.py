@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 HOT_KEY = "__hot_key"
 HOT_SALTS = "__hot_salts"
@@ -57,17 +57,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hot_keys(df: DataFrame, key: Column | str, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame | None:
-    """Keys of ``df`` heavy enough to split, with their salt counts, or None if there are none.
-
-    Runs one aggregation job now and returns a small local DataFrame of at most
-    ``policy.max_hot_keys`` rows ``(__hot_key, __hot_salts)``, safe to broadcast.
-    """
-    if not policy.detect:
-        return None
-    keyed = df.select(_col(key).alias(HOT_KEY))
-    key_type = keyed.schema[0].dataType
-    counts = (
+def _heavy(keyed: DataFrame, policy: SkewPolicy) -> DataFrame:
+    return (
         keyed.where(F.col(HOT_KEY).isNotNull())
         .groupBy(HOT_KEY)
         .count()
@@ -75,12 +66,49 @@ def hot_keys(df: DataFrame, key: Column | str, policy: SkewPolicy = DEFAULT_POLI
         .orderBy(F.col("count").desc())
         .limit(policy.max_hot_keys)
     )
-    rows = counts.collect()
-    if not rows:
-        return None
-    schema = StructType([StructField(HOT_KEY, key_type, False), StructField(HOT_SALTS, IntegerType(), False)])
-    data = [(r[HOT_KEY], min(policy.max_salts, math.ceil(r["count"] / policy.hot_rows))) for r in rows]
-    return df.sparkSession.createDataFrame(data, schema)
+
+
+def _salts(count: int, policy: SkewPolicy) -> int:
+    return min(policy.max_salts, math.ceil(count / policy.hot_rows))
+
+
+def hot_keys(df: DataFrame, key: Column | str, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame | None:
+    """Keys of ``df`` heavy enough to split, with their salt counts, or None if there are none.
+
+    Runs one aggregation job now and returns a small local DataFrame of at most
+    ``policy.max_hot_keys`` rows ``(__hot_key, __hot_salts)``, safe to broadcast.
+    """
+    return hot_keys_many({"key": (df, key)}, policy)["key"]
+
+
+def hot_keys_many(
+    specs: dict[str, tuple[DataFrame, Column | str]], policy: SkewPolicy = DEFAULT_POLICY
+) -> dict[str, DataFrame | None]:
+    """``hot_keys`` for several (DataFrame, key) pairs, counted together in one job."""
+    if not policy.detect or not specs:
+        return {name: None for name in specs}
+    branches, types = [], {}
+    for name, (df, key) in specs.items():
+        keyed = df.select(_col(key).alias(HOT_KEY))
+        types[name] = keyed.schema[0].dataType
+        heavy = _heavy(keyed, policy)
+        branches.append(heavy.select(F.lit(name).alias("spec"), F.col(HOT_KEY).cast("string").alias(HOT_KEY), "count"))
+    union = branches[0]
+    for b in branches[1:]:
+        union = union.unionByName(b)
+    found: dict[str, list] = {name: [] for name in specs}
+    for row in union.collect():
+        found[row["spec"]].append((row[HOT_KEY], _salts(row["count"], policy)))
+    spark = next(iter(specs.values()))[0].sparkSession
+    out: dict[str, DataFrame | None] = {}
+    for name, rows in found.items():
+        if not rows:
+            out[name] = None
+            continue
+        schema = StructType([StructField(HOT_KEY, StringType(), False), StructField(HOT_SALTS, IntegerType(), False)])
+        local = spark.createDataFrame(rows, schema)
+        out[name] = local.select(F.col(HOT_KEY).cast(types[name]).alias(HOT_KEY), HOT_SALTS)
+    return out
 
 
 def salt_rows(

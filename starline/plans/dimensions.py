@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starline.functions.casts import lenient_double
 from starline.functions.labels import full_name, item_number
-from starline.operators.joins import fits_broadcast, key_join
+from starline.operators.joins import fits_broadcast_many, key_join
 from starline.operators.rows import distinct_rows
 from starline.operators.skew import DEFAULT_POLICY, SkewPolicy
 
@@ -95,18 +95,12 @@ def po_dimension(
     )
     types = po_type.select(F.col("po_type_key").alias("__type_lookup"), "po_type")
 
+    small = fits_broadcast_many({"status": statuses, "user": users, "type": types}, lookup_broadcast_rows)
     joined = key_join(
-        headers, statuses, "__status_key", "__status_lookup", "left", cast="left",
-        broadcast=fits_broadcast(statuses, lookup_broadcast_rows),
-    )
-    joined = key_join(
-        joined, users, "__user_no", "__user_lookup", "left",
-        broadcast=fits_broadcast(users, lookup_broadcast_rows),
-    )
-    joined = key_join(
-        joined, types, "__type_key", "__type_lookup", "left",
-        broadcast=fits_broadcast(types, lookup_broadcast_rows),
+        headers, statuses, "__status_key", "__status_lookup", "left", cast="left", broadcast=small["status"]
     )
+    joined = key_join(joined, users, "__user_no", "__user_lookup", "left", broadcast=small["user"])
+    joined = key_join(joined, types, "__type_key", "__type_lookup", "left", broadcast=small["type"])
     return joined.select(
         "po_key", "order_no", "order_date", "customer_po", "note", "po_status", "inside_sales", "po_type"
     )

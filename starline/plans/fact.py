@@ -43,7 +43,7 @@ from starline.functions.measures import amount, quantity_remaining
 from starline.operators.intervals import BROADCAST_ROWS, interval_join
 from starline.operators.joins import key_join
 from starline.operators.rows import sort_nulls_first
-from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys
+from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys_many
 
 FACT_COLUMNS = (
     "po_key",
@@ -71,12 +71,16 @@ def enriched_lines(
     po_dim: DataFrame,
     customer_dim: DataFrame,
     *,
+    hot_customers: DataFrame | None = None,
+    hot_parts: DataFrame | None = None,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """PO lines with every line-level lookup of the fact attached.
 
     Columns ``f_line, f_po_key, f_part_key, f_customer, f_price``: the line key, and the
-    PO key, part key, customer key and price as the fact reports them.
+    PO key, part key, customer key and price as the fact reports them. ``hot_customers``
+    and ``hot_parts`` are the hot ship-to numbers of the PO headers and the hot part
+    keys of the lines, as ``hot_keys`` finds them.
     """
     po_key_type = po.schema["po_key"].dataType
     headers = po.select(
@@ -85,7 +89,6 @@ def enriched_lines(
         F.col("po_key").alias("s_po_text"),
     ).where(F.col("s_po").isNotNull())
     customers = customer_dim.select(F.col("customer_key").alias("c_key"))
-    hot_customers = hot_keys(po, "customer_address_no", policy)
     header_customer = key_join(
         headers, customers, "s_customer", "c_key", "left",
         hot="left", hot_table=hot_customers, salt_by=["s_po_text"], policy=policy,
@@ -102,8 +105,6 @@ def enriched_lines(
     pos = po_dim.select(F.col("po_key").alias("f_po_key"))
     lines = key_join(lines, pos, "l_po_text", "f_po_key", "left", cast="left", policy=policy)
     # Part dimension on part_key = int(line part key); one part can be on many lines.
-    part_key_type = po_line.schema["part_key"].dataType
-    hot_parts = hot_keys(po_line, safe_int("part_key", part_key_type), policy)
     parts = part_dim.select(F.col("part_key").alias("f_part_key"))
     lines = key_join(
         lines, parts, "l_part_text", "f_part_key", "left", cast="left",
@@ -184,16 +185,26 @@ def sales_release_fact(
     ``ordered=False`` skips the final sort, for callers that aggregate the rows.
     ``period_bin_days=None`` assigns periods with a broadcast nested loop instead of bins.
     """
-    lines = enriched_lines(po_line, po, price, part_dim, po_dim, customer_dim, policy=policy)
+    line_type = release_dim.schema["po_line_key"].dataType
+    hot = hot_keys_many(
+        {
+            "customers": (po, "customer_address_no"),
+            "parts": (po_line, safe_int("part_key", po_line.schema["part_key"].dataType)),
+            "lines": (release_dim, safe_int("po_line_key", line_type)),
+        },
+        policy,
+    )
+    lines = enriched_lines(
+        po_line, po, price, part_dim, po_dim, customer_dim,
+        hot_customers=hot["customers"], hot_parts=hot["parts"], policy=policy,
+    )
     releases = enriched_releases(
         release_dim, period, shipper_dim,
         period_bin_days=period_bin_days, broadcast_rows=broadcast_rows, policy=policy,
     )
-    line_type = release_dim.schema["po_line_key"].dataType
-    hot_lines = hot_keys(release_dim, safe_int("po_line_key", line_type), policy)
     joined = key_join(
         releases, lines, "r_line", "f_line", "inner",
-        hot="left", hot_table=hot_lines, salt_by=["r_release_key"], policy=policy,
+        hot="left", hot_table=hot["lines"], salt_by=["r_release_key"], policy=policy,
     )
     fact = joined.select(
         F.col("f_po_key").alias("po_key"),

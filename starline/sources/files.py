@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +52,15 @@ def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, names: Iterable[str] = SOURCES) -> dict[str, DataFrame]:
-    """Lazy reads of the named sources of a folder, keyed by source name."""
-    return {name: scan_source(spark, folder, name) for name in names}
+    """Lazy reads of the named sources of a folder, keyed by source name.
+
+    Only file metadata is read here (each source's footer, for its schema); the
+    sources are resolved concurrently because each is a separate round trip.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        frames = list(pool.map(lambda n: scan_source(spark, folder, n), names))
+    return dict(zip(names, frames))
 
 
 def register_folder(spark: SparkSession, folder: str, namespace: str, names: Iterable[str] = SOURCES) -> list[str]:
