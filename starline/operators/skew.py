@@ -69,7 +69,7 @@ def _heavy(keyed: DataFrame, policy: SkewPolicy) -> DataFrame:
 
 
 def _salts(count: int, policy: SkewPolicy) -> int:
-    return min(policy.max_salts, math.ceil(count / policy.hot_rows))
+    return max(1, min(policy.max_salts, math.ceil(count / max(1, policy.hot_rows))))
 
 
 def hot_keys(df: DataFrame, key: Column | str, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame | None:
