@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from starline.functions.casts import lax_int, safe_int
-from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, replicate_rows, salt_rows
+from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, replicate_rows, salt_rows, zero_salt
 
 _LK, _RK, _LS, _RS = "__left_key", "__right_key", "__left_salt", "__right_salt"
 # Default of ``hot_table``: count the hot keys on the joined side itself.
@@ -135,7 +135,7 @@ def _right_hot_join(lk_df, rk_df, how, left_cols, right_cols, salt_by, hot_df, p
     salt_basis = [F.col(c) for c in salt_by] if salt_by else None
     if hot_df is None:
         ls = salt_rows(lk_df, _LK, _LS, None, spread_nulls=(how == "left"), policy=policy)
-        rs = rk_df.withColumn(_RS, F.lit(0))
+        rs = rk_df.withColumn(_RS, zero_salt(_RK))
         cond = (F.col(_LK) == F.col(_RK)) & (F.col(_LS) == F.col(_RS))
         return ls.join(rs, cond, how).select(*left_cols, *right_cols)
     rs = salt_rows(rk_df, _RK, _RS, hot_df, salt_basis, spread_nulls=False, policy=policy)
@@ -144,7 +144,7 @@ def _right_hot_join(lk_df, rk_df, how, left_cols, right_cols, salt_by, hot_df, p
     matched = ls.join(rs, cond, "inner").select(*left_cols, *right_cols)
     if how == "inner":
         return matched
-    right_keys = rk_df.select(F.col(_RK)).distinct().withColumn(_RS, F.lit(0))
+    right_keys = rk_df.select(F.col(_RK)).distinct().withColumn(_RS, zero_salt(_RK))
     spread = salt_rows(lk_df, _LK, _LS, None, spread_nulls=True, policy=policy)
     key_cond = (F.col(_LK) == F.col(_RK)) & (F.col(_LS) == F.col(_RS))
     unmatched = spread.join(right_keys, key_cond, "left_anti")

@@ -134,10 +134,20 @@ def salt_rows(
     return marked.withColumn(salt_name, salt.otherwise(F.lit(0))).drop(HOT_KEY, HOT_SALTS)
 
 
+def zero_salt(key_name: str) -> Column:
+    """A salt that is 0 on every row but is computed from the key.
+
+    A literal 0 would let the optimizer turn ``left_salt = right_salt`` into a filter
+    on the left salt, dropping the salt from the shuffle key, and NULL keys would all
+    land in one partition again.
+    """
+    return F.pmod(F.xxhash64(F.col(key_name)), F.lit(1)).cast("int")
+
+
 def replicate_rows(df: DataFrame, key_name: str, salt_name: str, hot: DataFrame | None) -> DataFrame:
     """Add ``salt_name`` to the other side, repeating each hot-key row once per salt."""
     if hot is None:
-        return df.withColumn(salt_name, F.lit(0))
+        return df.withColumn(salt_name, zero_salt(key_name))
     marked = df.join(F.broadcast(hot), F.col(key_name) == F.col(HOT_KEY), "left")
     salts = F.sequence(F.lit(0), F.coalesce(F.col(HOT_SALTS), F.lit(1)) - 1)
     return marked.withColumn(salt_name, F.explode(salts)).drop(HOT_KEY, HOT_SALTS)

@@ -44,14 +44,15 @@ def buffer_name(table: str, buffer: str) -> str:
 
 
 def table_type(spark: SparkSession, table: str) -> str | None:
-    """``"VIEW"``, ``"MANAGED"`` or ``"EXTERNAL"`` for an existing table, None if absent."""
-    namespace, name = _split(table)
-    if not spark.catalog.databaseExists(namespace):
+    """``"VIEW"``, ``"MANAGED"`` or ``"EXTERNAL"`` for an existing table, None if absent.
+
+    Temporary views do not count: only tables stored in the catalog are looked up.
+    """
+    namespace, _ = _split(table)
+    if not spark.catalog.databaseExists(namespace) or not spark.catalog.tableExists(table):
         return None
-    for t in spark.catalog.listTables(namespace):
-        if t.name.lower() == name.lower() and not t.isTemporary:
-            return t.tableType
-    return None
+    found = spark.catalog.getTable(table)
+    return None if found.isTemporary else found.tableType
 
 
 def stored_properties(spark: SparkSession, table: str) -> dict[str, str]:
