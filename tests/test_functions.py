@@ -17,6 +17,7 @@ from starline.functions import (
     safe_int,
 )
 
+# Key and quantity spellings below are made up for the test, deliberately malformed ones included.
 INT_CASES = {
     "0020000005": 20000005,
     " 22000005": 22000005,

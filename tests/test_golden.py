@@ -29,6 +29,7 @@ def d(y, m, day):
 
 
 def golden_sources(spark):
+    # Every row here is made up for the test, dirty keys included.
     mk = spark.createDataFrame
     return {
         "src_customer_address": mk([(1, "A"), (1, "A"), (2, "B")], "customer_address_no int, customer_address_code string"),

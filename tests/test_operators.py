@@ -28,6 +28,7 @@ TINY = SkewPolicy(hot_rows=2, max_hot_keys=100, max_salts=3, null_spread=4)
 
 
 def test_cast_modes(spark, ansi):
+    # Made-up keys for the test, padded and malformed on purpose.
     left = spark.createDataFrame([("005", 1), ("5", 2), ("5.0", 3), ("x5", 4), (None, 5)], "lk string, lid int")
     right = spark.createDataFrame([("5", "a"), ("0005", "b"), (None, "c")], "rk string, rv string")
 
