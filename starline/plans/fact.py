@@ -110,8 +110,10 @@ def enriched_lines(
         lines, parts, "l_part_text", "f_part_key", "left", cast="left",
         hot="left", hot_table=hot_parts, salt_by=["f_line", "s_po", "f_po_key"], policy=policy,
     )
+    # Prices last, on the plain line key (never NULL), so the lines leave this join
+    # hash-partitioned by line and the line-release join can reuse that partitioning.
     prices = price.select(F.col("po_line_key").alias("p_line"), F.col("price").alias("f_price"))
-    lines = key_join(lines, prices, "f_line", "p_line", "left", policy=policy)
+    lines = lines.join(prices, F.col("f_line") == F.col("p_line"), "left")
     return lines.select(
         "f_line",
         "f_po_key",
@@ -202,10 +204,14 @@ def sales_release_fact(
         release_dim, period, shipper_dim,
         period_bin_days=period_bin_days, broadcast_rows=broadcast_rows, policy=policy,
     )
-    joined = key_join(
-        releases, lines, "r_line", "f_line", "inner",
-        hot="left", hot_table=hot["lines"], salt_by=["r_release_key"], policy=policy,
-    )
+    if hot["lines"] is None:
+        # No line is hot: a plain equi-join, which keeps the lines' partitioning by line.
+        joined = releases.join(lines, F.col("r_line") == F.col("f_line"), "inner")
+    else:
+        joined = key_join(
+            releases, lines, "r_line", "f_line", "inner",
+            hot="left", hot_table=hot["lines"], salt_by=["r_release_key"], policy=policy,
+        )
     fact = joined.select(
         F.col("f_po_key").alias("po_key"),
         F.col("f_part_key").alias("part_key"),
