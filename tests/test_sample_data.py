@@ -76,7 +76,7 @@ def sample(request, data_dir):
 
 def test_every_sql_file_has_a_job():
     names = {p.name[:-4] for p in SQL_DIR.iterdir() if p.name.endswith(".sql")}
-    assert names - {"fact_refresh", "refresh_restart"} == set(JOBS)
+    assert names == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
