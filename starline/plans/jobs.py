@@ -333,13 +333,19 @@ def source_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_table_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the release dimension, then read it back by name (checked against a format load)."""
+    """Store the release dimension, then read it back by name.
+
+    The read by name is checked against a load of the stored files with their format:
+    both must give the same schema and number of rows.
+    """
     table = f"{target_namespace(spark, folder)}.dim_release"
     replace_table(dim_release(spark, folder), table)
     by_name = read_stored(spark, table)
     by_files = read_stored_files(spark, table)
     if by_name.schema != by_files.schema:
         raise RuntimeError(f"{table}: the name and the files disagree on the schema")
+    if by_name.count() != by_files.count():
+        raise RuntimeError(f"{table}: the name and the files disagree on the row count")
     return by_name
 
 
