@@ -176,3 +176,12 @@ def test_empty_sources(spark):
     fact = fact_from_sources(s, golden_dimensions(s))
     assert fact.count() == 0
     assert tuple(fact.columns) == FACT_COLUMNS
+
+
+def test_fact_plan_stays_in_the_jvm(spark):
+    s = golden_sources(spark)
+    plan = fact_from_sources(s, golden_dimensions(s))._jdf.queryExecution().executedPlan().toString()
+    for operator in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert operator not in plan
+    nested = fact_from_sources(s, golden_dimensions(s), period_bin_days=None)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in nested and "BroadcastNestedLoopJoin" in nested
