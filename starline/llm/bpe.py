@@ -15,7 +15,7 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ VOCABULARY = "byte_bpe_50k.json"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose ids one Python worker remembers.
 REMEMBERED_WORDS = 1 << 18
+_ROWS = 256
 
 
 def byte_characters() -> dict[int, str]:
@@ -53,14 +54,15 @@ class ByteBpe:
         self._joined = [ids[left + right] for left, right in merges]
         self._bytes = {i: bytes(to_byte[c] for c in token) for token, i in ids.items()}
         self._bytes |= {t["id"]: t["content"].encode() for t in added}
-        self._added = {t["content"]: t["id"] for t in added}
+        self._added = {t["content"]: np.array(t["id"], "<u4").tobytes() for t in added}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
+        # Without added tokens, a pattern that fits nowhere.
+        self._cut = regex.compile("(" + ("|".join(map(regex.escape, longest_first)) or "(?!)") + ")")
         self._words = regex.compile(WORDS)
         self._word_ids = lru_cache(REMEMBERED_WORDS)(self._merge)
 
-    def _merge(self, word: str) -> tuple[int, ...]:
-        """Ids of one word: a queue of mergeable pairs over a doubly linked list of symbols.
+    def _merge(self, word: str) -> bytes:
+        """Packed ids of one word: a queue of mergeable pairs over a doubly linked list of symbols.
 
         Entries whose symbols have changed since they were queued are stale and skipped.
         """
@@ -88,22 +90,21 @@ class ByteBpe:
                 ranks[back] = rank = rank_of((symbols[back], joined))
                 if rank is not None:
                     heappush(queue, rank << 32 | back)
-        return tuple(s for s in symbols if s is not None)
+        return np.array([s for s in symbols if s is not None], "<u4").tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; the strings of added tokens become those tokens."""
-        ids: list[int] = []
-        for part in self._cut.split(text) if self._added else [text]:
+    def encode(self, text: str) -> bytes:
+        """Packed token ids of a text; the strings of added tokens become those tokens."""
+        packed = []
+        for part in self._cut.split(text):
             if part in self._added:
-                ids.append(self._added[part])
+                packed.append(self._added[part])
             else:
-                for word in self._words.findall(part):
-                    ids.extend(self._word_ids(word))
-        return ids
+                packed.extend(map(self._word_ids, self._words.findall(part)))
+        return b"".join(packed)
 
-    def decode(self, ids) -> str:
-        """The tokens' strings in a row; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, packed: bytes) -> str:
+        """The strings of packed token ids in a row; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self._bytes.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
 
 
 _loaded: dict[int, ByteBpe] = {}
@@ -118,6 +119,13 @@ def _tokenizer(vocabulary: Broadcast) -> ByteBpe:
     return _loaded[key]
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in small arrays, so that little more than the input is in memory."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS):
+            yield batch[start : start + _ROWS]
+
+
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The vocabulary file (by default the one in $TOKENIZER_DIR), a few MB, sent to executors once."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
@@ -131,11 +139,11 @@ def encode_documents(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
     (`numpy.frombuffer(token_ids, "<u4")`). A NULL text counts as empty and gives no ids.
     """
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = _tokenizer(vocabulary).encode
-        for texts in batches:
-            yield pd.Series([np.array(encode(t or ""), "<u4").tobytes() for t in texts], dtype=object)
+        for texts in _parts(batches):
+            yield pa.array([encode(t.as_py() or "") for t in texts], pa.binary())
 
     return documents.withColumn("token_ids", encoded("text"))
 
@@ -143,11 +151,11 @@ def encode_documents(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
 def decode_documents(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Rows holding packed `token_ids`, with their text as `decoded_text`; NULL ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = _tokenizer(vocabulary).decode
-        for packed in batches:
-            yield pd.Series([decode(np.frombuffer(p or b"", "<u4").tolist()) for p in packed], dtype=object)
+        for packed in _parts(batches):
+            yield pa.array([decode(p.as_py() or b"") for p in packed], pa.string())
 
     return encoded.withColumn("decoded_text", decoded("token_ids"))
 
