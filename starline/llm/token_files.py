@@ -20,12 +20,11 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -40,6 +39,7 @@ SKIPPABLE, SEEK_TABLE, SEEKABLE, WITH_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92
 NO_ID = -(1 << 63)
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _READ_AHEAD = 8 << 20
+#: Words whose ids one Python worker remembers.
 REMEMBERED_WORDS = 1 << 18
 
 
@@ -122,11 +122,11 @@ class TokenFile:
             first = last
 
 
-def write_token_files(documents: DataFrame, token_ids: Column, folder: str) -> None:
-    """Store the documents' packed token ids as files in `folder`, in ascending order of doc_id.
+def write_token_files(documents: DataFrame, encode: Callable[[str | None], bytes], folder: str) -> None:
+    """Store the documents' token ids as files in `folder`, in ascending order of doc_id.
 
-    `token_ids` is computed once, after the documents are in order. Rows without a doc_id
-    come first; rows that share one stay in any order; an empty table gives no files. A
+    `encode` gives a text's packed ids; it runs where the files are written, one document
+    at a time, so ids are never held or moved in bulk. Rows without a doc_id come first; rows that share one stay in any order; an empty table gives no files. A
     task that is run again writes new files, and `files` lists only those of the tasks
     that counted. The folder must be in a store that Arrow can write: a file system that
     all executors share, S3, GCS or HDFS.
@@ -136,15 +136,14 @@ def write_token_files(documents: DataFrame, token_ids: Column, folder: str) -> N
         part = TaskContext.get().partitionId()
         writer, uri = None, f"{folder}/{part:06d}-{uuid.uuid4().hex}.zst"
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["token_ids"], strict=True):
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 writer = writer or TokenFileWriter(uri)
-                writer.add(doc_id, ids.as_py())
+                writer.add(doc_id.as_py(), encode(text.as_py()))
         if writer:
             row = {"part": part, "uri": uri, "documents": writer.close(), "tokens": writer.tokens}
             yield pa.RecordBatch.from_pylist([row])
 
-    ordered = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows = ordered.select("doc_id", token_ids.alias("token_ids"))
+    rows = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     listed = rows.mapInArrow(write, "part long, uri string, documents long, tokens long")
     listed.write.parquet(f"{folder}/files")
 
@@ -174,43 +173,50 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(read, "doc_id long, start long, token_ids binary")
 
 
-_loaded: dict[int, Callable[[bytes], tuple[int, ...]]] = {}
+class WordTokens:
+    """Packed token ids of texts by the tokenizers library, which sees each word once for many texts.
 
+    For vocabularies that drop white space, ignore case and keep letters and punctuation
+    apart: there, the ids of a text are those of its words in a row.
+    """
+
+    def __init__(self, vocabulary: str):
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._of_word = lru_cache(REMEMBERED_WORDS)(self._encode)
+
+    def _encode(self, word: bytes) -> bytes:
+        # A word in other letters or before a mark is known from its plain form. Added tokens
+        # like <|this|> are told by their letters' case, so they are left as they are.
+        if b"<|" not in word:
+            if word != (small := word.lower()):
+                return self._of_word(small)
+            bare = word.rstrip(b".,;:!?#$%&*")
+            if bare != word and bare[-1:].isalpha():
+                return self._of_word(bare) + self._of_word(word[len(bare) :])
+        return np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self._of_word, text.encode("utf-8", "replace").split()))
+
+
+_loaded: dict[int, WordTokens] = {}
 
-def _word_ids(vocabulary: Broadcast) -> Callable[[bytes], tuple[int, ...]]:
-    """Ids of one word by the tokenizers library, remembered between batches and tasks."""
+
+def _tokens(vocabulary: Broadcast) -> WordTokens:
+    """One encoder for each vocabulary in a Python worker, kept between batches and tasks."""
     key = hash(vocabulary.value)
     if key not in _loaded:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
         _loaded.clear()
-        _loaded[key] = lru_cache(REMEMBERED_WORDS)(
-            lambda word: tuple(tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-        )
+        _loaded[key] = WordTokens(vocabulary.value)
     return _loaded[key]
 
 
-def word_token_ids(text: str, vocabulary: Broadcast, end_id: int = END_ID) -> Column:
-    """Packed token ids of a text column's whole texts, each followed by `end_id`; NULL counts as empty.
-
-    The vocabulary must drop white space between words, as word-end vocabularies do: then
-    a text's ids are those of its words in a row, and a word is encoded once for many texts.
-    """
-
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        of_word = _word_ids(vocabulary)
-        for texts in batches:
-            packed = []
-            for text in texts:
-                ids: list[int] = []
-                for word in (text or "").encode("utf-8", "replace").split():
-                    ids.extend(of_word(word))
-                packed.append(np.array([*ids, end_id], "<u4").tobytes())
-            yield pd.Series(packed, dtype=object)
-
-    return encoded(text)
+def word_encoder(vocabulary: Broadcast, end_id: int = END_ID) -> Callable[[str | None], bytes]:
+    """Encoder of whole texts with `end_id` after each; NULL counts as empty."""
+    end = struct.pack("<I", end_id)
+    return lambda text: _tokens(vocabulary).encode(text or "") + end
 
 
 def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +225,7 @@ def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:
         vocabulary = spark.sparkContext.broadcast(file.read())
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     target = shared_folder(spark, "token-files")
-    write_token_files(documents, word_token_ids("text", vocabulary), target)
+    write_token_files(documents, word_encoder(vocabulary), target)
     return read_token_files(spark, target).select(
         "doc_id",
         "start",
