@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from starline.llm.scratch import stored
 SPAN_SENTENCES, SPAN_WORDS = 2, 25
 #: Longer sentences are cut, so that text without full stops has spans too.
 SENTENCE_WORDS = 20
+_ROWS = 256
 #: A sentence with the space behind it: up to a closing mark, a line break or that many words.
 _SENTENCE = regex.compile(rf"\s*(?:[^\s]*[^\s.!?。！？][ \t]+){{0,{SENTENCE_WORDS - 1}}}+\S*\s*")
 
@@ -50,13 +51,19 @@ def spans(pieces: list[str]) -> Iterator[tuple[int, int, bytes]]:
 def document_spans(documents: DataFrame) -> DataFrame:
     """(doc_id, text_hash, first, end, span) of every span of every document."""
 
-    @F.pandas_udf("array<struct<first: int, end: int, span: binary>>")
-    def of_texts(texts: pd.Series) -> pd.Series:
-        return pd.Series(
-            [[{"first": a, "end": b, "span": h} for a, b, h in spans(sentences(t))] for t in texts], dtype=object
-        )
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS):
+                part = batch[start : start + _ROWS]
+                found = [(row, *s) for row, t in enumerate(part["text"]) for s in spans(sentences(t.as_py()))]
+                rows, first, end, span = zip(*found, strict=True) if found else ((), (), (), ())
+                keys = part.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int64()))
+                places = [pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(span, pa.binary())]
+                yield pa.RecordBatch.from_arrays([*keys.columns, *places], ["doc_id", "text_hash", "first", "end", "span"])
 
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(of_texts("text")))
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(of_texts, f"doc_id {id_type}, text_hash long, first int, end int, span binary")
 
 
 def remove_repeated_spans(documents: DataFrame) -> DataFrame:
@@ -76,9 +83,9 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
         later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "end")).alias("covered")), "covered"
     ).withColumnsRenamed({"doc_id": "covered_id", "text_hash": "covered_hash"})
 
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, r) for t, r in zip(texts, ranges, strict=True)], dtype=object)
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        return pa.array([_without(t.as_py(), r.as_py()) for t, r in zip(texts, ranges, strict=True)], pa.string())
 
     text = F.col("documents.text")
     same = F.col("documents.doc_id").eqNullSafe(F.col("covered_id")) & (F.xxhash64(text) == F.col("covered_hash"))
