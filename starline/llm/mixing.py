@@ -4,7 +4,8 @@ Documents fall into cells by source, language and topic. Starting from the token
 each cell has, the cells are scaled to the wanted weight of every source, then of every
 language, then of every topic, over and over, until all three agree. A cell's scaled
 weight over its tokens gives the probability with which its documents are drawn.
-Everything is DataFrame expressions; one pass sums tokens, another draws documents.
+Everything is DataFrame expressions. Texts are searched once; sums and draws follow from
+the stored result.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from starline.llm.scratch import stored
 #: Topics by what a text holds; the first that fits counts, else "general".
 TOPICS = {
     "licensing": r"(?i)\b(licen[cs]ed|copyright|released under)\b",
-    "contact": r"[\w.+-]+@[\w-]+\.\w|\+\d[\d ()-]{7,}",
+    "contact": r"\w@\w[\w-]*\.\w|\+\d[\d ()-]{7}",
     "tabular": r"\|",
 }
 #: Target weights are today's shares of tokens to this power: under 1 levels them out.
@@ -82,7 +83,9 @@ def mixed_sample(documents: DataFrame, seed: int = 0) -> DataFrame:
     or go together. NULL sources and languages count as empty names. Texts without words
     have no weight and are left out. Columns that already have the new names are replaced.
     """
-    marked = documents.withColumns({"topic": topic("text"), "n_tokens": token_count("text")})
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    marked = documents.withColumns({"topic": topic("text"), "n_tokens": token_count("text"), "_draw": draw})
+    marked = stored(marked.drop("probability").where("n_tokens > 0"), "marked")
     named = {d: F.coalesce(F.col(d).cast("string"), F.lit("")).alias(d) for d in DIMENSIONS}
     sums = marked.groupBy(*named.values()).agg(F.sum("n_tokens").alias("tokens"))
     sums = stored(sums, "token-sums")
@@ -99,11 +102,9 @@ def mixed_sample(documents: DataFrame, seed: int = 0) -> DataFrame:
     most = fitted.agg(F.max(ratio)).first()[0]
     chances = stored(fitted.select(*groups, (ratio / F.lit(most)).alias("probability")), "chances")
 
-    marked = marked.drop("probability")
     for dimension in ("source", "lang"):
         marked = _placed(marked, dimension, places[dimension])
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    drawn = marked.where("n_tokens > 0").join(F.broadcast(chances), groups).where(draw < F.col("probability"))
+    drawn = marked.join(F.broadcast(chances), groups).where("_draw < probability")
     kept = [c for c in documents.columns if c not in ("topic", "n_tokens", "probability")]
     return drawn.select(*kept, "topic", "n_tokens", "probability")
 
