@@ -21,12 +21,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starline.llm.batches import small_parts
+
 VOCABULARY = "byte_bpe_50k.json"
 #: How byte-level vocabularies cut a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose ids one Python worker remembers.
 REMEMBERED_WORDS = 1 << 18
-_ROWS = 256
 
 
 def byte_characters() -> dict[int, str]:
@@ -119,13 +120,6 @@ def _tokenizer(vocabulary: Broadcast) -> ByteBpe:
     return _loaded[key]
 
 
-def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The same rows in small arrays, so that little more than the input is in memory."""
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS):
-            yield batch[start : start + _ROWS]
-
-
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The vocabulary file (by default the one in $TOKENIZER_DIR), a few MB, sent to executors once."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
@@ -142,7 +136,7 @@ def encode_documents(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = _tokenizer(vocabulary).encode
-        for texts in _parts(batches):
+        for texts in small_parts(batches):
             yield pa.array([encode(t.as_py() or "") for t in texts], pa.binary())
 
     return documents.withColumn("token_ids", encoded("text"))
@@ -154,7 +148,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = _tokenizer(vocabulary).decode
-        for packed in _parts(batches):
+        for packed in small_parts(batches):
             yield pa.array([decode(p.as_py() or b"") for p in packed], pa.string())
 
     return encoded.withColumn("decoded_text", decoded("token_ids"))

@@ -9,14 +9,16 @@ fingerprints can meet under one value, so no group grows with the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from starline.llm.batches import small_parts
 from starline.llm.components import connected_components
 from starline.llm.scratch import stored
 
@@ -48,9 +50,10 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint) per document row; a NULL text counts as empty."""
 
-    @F.pandas_udf("long")
-    def of_texts(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_parts(batches):
+            yield pa.array([simhash(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return documents.select("doc_id", of_texts("text").alias("fingerprint"))
 

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from xxhash import xxh32_intdigest
 
+from starline.llm.batches import small_parts
+
 #: Grades: harmful, poor, good. A document is kept if it is at least as likely good as not.
 HARMFUL, POOR, GOOD = range(3)
 KEEP_PROBABILITY = 0.5
@@ -79,12 +80,16 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, n_grades: int = 3
     if not len(grades):
         return GradeModel(np.zeros(FEATURES, np.float32), evenly)
     column, row = np.concatenate(features), np.repeat(np.arange(len(features)), [len(f) for f in features])
-    # A word gets a weight if the grades of the documents with it stray further from the
-    # mean than they would for any word by chance.
+    # A word gets a weight if the documents with it reach some grade more or less often
+    # than would happen to any word by chance.
     held = np.bincount(column, minlength=FEATURES)
-    stray = np.bincount(column, (grades - grades.mean())[row], FEATURES) / np.sqrt(np.maximum(held, 1))
-    chance = grades.std() * np.sqrt(2 * np.log(max(2, np.count_nonzero(held))))
-    common = (held >= LEAST_DOCUMENTS) & (np.abs(stray) > chance)
+    chance = np.sqrt(2 * np.log(max(2, np.count_nonzero(held))))
+    telling = np.zeros(FEATURES, bool)
+    for grade in range(1, n_grades):
+        reached = (grades >= grade).astype(float)
+        stray = np.bincount(column, (reached - reached.mean())[row], FEATURES)
+        telling |= np.abs(stray) > chance * reached.std() * np.sqrt(held)
+    common = telling & (held >= LEAST_DOCUMENTS)
     number = np.cumsum(common) - 1
     row, column = row[common[column]], number[column[common[column]]]
     n, width = len(grades), int(common.sum())
@@ -126,9 +131,10 @@ def grades_of_labels(labels: DataFrame) -> DataFrame:
 def train(documents: DataFrame, grades: DataFrame, most_rated: int = MOST_RATED) -> GradeModel:
     """Fit a model to the rated documents, at most `most_rated` of them, chosen by a hash of doc_id."""
 
-    @F.pandas_udf("array<int>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_features(t) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_parts(batches):
+            yield pa.array([text_features(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
     chosen = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rated)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -143,21 +149,19 @@ def grade_documents(documents: DataFrame, model: GradeModel) -> DataFrame:
     that already have these names are replaced.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
-    result = T.StructType([T.StructField(n, T.DoubleType()) for n in ("expected", "good")])
 
-    @F.pandas_udf(result)
-    def graded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            chances = np.array([sent.value.at_least(text_features(t)) for t in texts]).reshape(len(texts), -1)
-            yield pd.DataFrame({"expected": chances.sum(axis=1), "good": chances[:, -1]})
+    @F.arrow_udf("array<double>")
+    def graded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_parts(batches):
+            yield pa.array([sent.value.at_least(text_features(t.as_py())) for t in texts], pa.list_(pa.float64()))
 
     has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     marked = documents.withColumn("_graded", graded("text"))
     return marked.withColumns(
         {
-            "expected_grade": F.col("_graded.expected"),
-            "good_probability": F.col("_graded.good"),
-            "selected": has_words & (F.col("_graded.good") >= KEEP_PROBABILITY),
+            "expected_grade": F.aggregate("_graded", F.lit(0.0), lambda total, chance: total + chance),
+            "good_probability": F.element_at("_graded", -1),
+            "selected": has_words & (F.element_at("_graded", -1) >= KEEP_PROBABILITY),
         }
     ).drop("_graded")
 

@@ -40,7 +40,7 @@ NO_ID = -(1 << 63)
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _READ_AHEAD = 8 << 20
 #: Words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 20
 
 
 def _checksum(data: bytes) -> int:
