@@ -7,12 +7,16 @@ equal passages have equal anchors wherever they stand and whatever surrounds the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starline.llm.batches import small_parts
+
 #: Bytes in an anchor, and in the stretches compared inside it.
 ANCHOR_BYTES, INNER_BYTES = 16, 6
 #: Anchors a fingerprint keeps, the smallest by hash of the whole text's.
@@ -84,23 +88,24 @@ def likeness(a: str, b: str) -> float:
     return 2 * len(np.intersect1d(one, two, assume_unique=True)) / (len(one) + len(two))
 
 
-@F.pandas_udf(T.StringType())
-def _fingerprints(texts: pd.Series) -> pd.Series:
-    return pd.Series([fingerprint(t) for t in texts], dtype=object)
+@F.arrow_udf(T.StringType())
+def _fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in small_parts(batches):
+        yield pa.array([fingerprint(t.as_py()) for t in texts], pa.string())
 
 
-@F.pandas_udf(T.DoubleType())
-def _likenesses(a: pd.Series, b: pd.Series) -> pd.Series:
-    pairs = zip(a, b, strict=True)
-    return pd.Series([None if x is None or y is None else likeness(x, y) for x, y in pairs], dtype="float64")
+@F.arrow_udf(T.DoubleType())
+def _likenesses(a: pa.Array, b: pa.Array) -> pa.Array:
+    pairs = zip(a.to_pylist(), b.to_pylist(), strict=True)
+    return pa.array([None if x is None or y is None else likeness(x, y) for x, y in pairs], pa.float64())
 
 
-@F.pandas_udf(_ANCHORS)
-def _anchors(texts: pd.Series) -> pd.Series:
-    rows = []
-    for at, hashes in map(syncmers, texts):
-        rows.append([{"position": p, "hash": h} for p, h in zip(at.tolist(), hashes.view(np.int64).tolist(), strict=True)])
-    return pd.Series(rows, dtype=object)
+@F.arrow_udf(_ANCHORS)
+def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    kind = pa.list_(pa.struct([("position", pa.int64()), ("hash", pa.int64())]))
+    for texts in small_parts(batches):
+        found = [(at.tolist(), hashes.view(np.int64).tolist()) for at, hashes in (syncmers(t.as_py()) for t in texts)]
+        yield pa.array([[{"position": p, "hash": h} for p, h in zip(*x, strict=True)] for x in found], kind)
 
 
 def text_fingerprint(text: Column | str) -> Column:
