@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
 # Text shapes, anchored, with surrounding spaces allowed.
-INT_TEXT = r"^ *[+-]?[0-9]+ *$"
-LAX_INT_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
-DECIMAL_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *$"
+INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
+LAX_INT_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
+DECIMAL_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c: Column | str) -> Column:

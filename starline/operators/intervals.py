@@ -84,27 +84,26 @@ def interval_join(
 
 
 def _binned_join(points, valid, at, begin, end, width, broadcast_rows, policy) -> DataFrame:
-    first = F.floor(_day_number(F.col(begin)) / width)
-    last = F.floor(_day_number(F.col(end)) / width)
-    keyed = points.withColumn(_P_BIN, F.floor(_day_number(F.col(at)) / width))
+    bin_of = {c: F.floor(_day_number(F.col(c)) / width) for c in (at, begin, end)}
     point_cols, interval_cols = list(points.columns), list(valid.columns)
+    # Days before the first end or after the last begin are all alike, so they share a bin:
+    # an open-ended interval then has no more bins than the calendar between the two.
+    span = valid.select(F.min(bin_of[end]).alias("a"), F.max(bin_of[begin]).alias("b")).first()
+    low, high = sorted((span["a"] or 0, span["b"] or 0))
+
+    def clamped(column: str) -> Column:
+        return F.when(bin_of[column].isNotNull(), F.least(F.greatest(bin_of[column], F.lit(low)), F.lit(high)))
+
+    first, last = clamped(begin), clamped(end)
+    keyed = points.withColumn(_P_BIN, clamped(at))
     # The number of (interval, bin) rows, counted without building them.
     bins = valid.select(F.coalesce(F.sum(last - first + 1), F.lit(0)).alias("n")).first()["n"]
+    binned = valid.withColumn(_BIN, F.explode(F.sequence(first, last)))
     if bins <= broadcast_rows:
-        binned = valid.withColumn(_BIN, F.explode(F.sequence(first, last)))
         cond = (F.col(_P_BIN) == F.col(_BIN)) & _holds(at, begin, end)
         return keyed.join(F.broadcast(binned), cond, "left").select(*point_cols, *interval_cols)
-    # Too many bins to broadcast. Long or open-ended intervals are first cut to the
-    # bins that hold any point, which changes no match, then both sides are joined on
-    # the bin with the exact bounds in the join condition, so a point whose bin holds
-    # no interval containing it keeps one NULL row.
-    span = keyed.select(F.min(_P_BIN).alias("lo"), F.max(_P_BIN).alias("hi")).first()
-    if span["lo"] is None:
-        binned = valid.withColumn(_BIN, F.lit(None).cast("bigint")).where(F.lit(False))
-    else:
-        lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
-        clipped = valid.where((last >= lo) & (first <= hi))
-        binned = clipped.withColumn(_BIN, F.explode(F.sequence(F.greatest(first, lo), F.least(last, hi))))
+    # Too many bins to broadcast: both sides are joined on the bin with the exact bounds
+    # in the join condition, so a point that no interval of its bin holds keeps one NULL row.
     joined = key_join(keyed, binned, _P_BIN, _BIN, "left", hot="left", extra=_holds(at, begin, end), policy=policy)
     return joined.select(*point_cols, *interval_cols)
 
@@ -116,7 +115,6 @@ def interval_coverage(
     begin: str,
     end: str,
     *,
-    point_key: str,
     count_name: str = "intervals",
     bin_days: int = 1,
     broadcast_rows: int = BROADCAST_ROWS,
@@ -128,8 +126,8 @@ def interval_coverage(
     segments, each with a constant coverage count: +1 at every begin, -1 at every end,
     summed in time order over the (small) boundary list. Each point then meets at most
     one segment through a broadcast bin join, so the points are never shuffled. A
-    larger interval table is joined to the points and the matches are counted per
-    ``point_key``, which must identify a point row.
+    larger interval table is joined to the points and the matches are counted. Either way
+    every point row gives one row.
     """
     valid = _valid_intervals(intervals, begin, end)
     if fits_broadcast(valid, broadcast_rows):
@@ -151,10 +149,12 @@ def interval_coverage(
         )
         counted = joined.withColumn(count_name, F.coalesce(F.col("__cover"), F.lit(0)).cast("bigint"))
         return counted.select(*points.columns, count_name)
+    # Points equal in all columns are counted once and repeated afterwards.
+    points_once = points.groupBy(*points.columns).agg(F.count("*").alias("__copies"))
     marks = valid.select(F.col(begin).alias("__b"), F.col(end).alias("__e"), F.lit(1).alias("__hit"))
-    joined = interval_join(points, marks, at, "__b", "__e", bin_days=bin_days, broadcast_rows=broadcast_rows, policy=policy)
-    others = [c for c in points.columns if c != point_key]
-    counted = joined.groupBy(point_key).agg(
-        *[F.first(c).alias(c) for c in others], F.count("__hit").alias(count_name)
+    joined = interval_join(
+        points_once, marks, at, "__b", "__e", bin_days=bin_days, broadcast_rows=broadcast_rows, policy=policy
     )
-    return counted.select(*points.columns, count_name)
+    counted = joined.groupBy(*points_once.columns).agg(F.count("__hit").alias(count_name))
+    copies = F.explode(F.sequence(F.lit(1), F.col("__copies")))
+    return counted.withColumn("__copy", copies).select(*points.columns, count_name)

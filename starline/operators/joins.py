@@ -153,14 +153,14 @@ def _right_hot_join(lk_df, rk_df, how, left_cols, right_cols, salt_by, hot_df, p
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    """True when ``df`` has at most ``max_rows`` rows."""
     return fits_broadcast_many({"df": df}, max_rows)["df"]
 
 
 def fits_broadcast_many(dfs: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
     """``fits_broadcast`` for several DataFrames, counted together in one job."""
     branches = [
-        df.limit(max_rows + 1).groupBy().count().select(F.lit(name).alias("name"), "count")
+        df.groupBy().count().select(F.lit(name).alias("name"), "count")
         for name, df in dfs.items()
     ]
     union = branches[0]

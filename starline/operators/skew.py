@@ -15,7 +15,7 @@ address a tenth of all POs), that task holds the whole key. Two remedies live he
 Hot keys are found with one grouped count over the skewed side's key (partial
 aggregation runs before the shuffle, so this reads one column and moves one row per
 key and task). Only keys above ``SkewPolicy.hot_rows`` are kept, at most
-``max_hot_keys`` of them, so the table that is broadcast has a proven size bound.
+``hot_keys`` of them, so the table that is broadcast has a proven size bound.
 Salting changes only how rows are spread, never which rows are returned.
 """
 
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +38,14 @@ class SkewPolicy:
     """When a key counts as hot and how far it is split.
 
     ``hot_rows``: a key with more rows than this on the skewed side is split, into
-    ``ceil(rows / hot_rows)`` salts, at most ``max_salts``. ``max_hot_keys`` bounds the
-    broadcast table of hot keys; keys beyond it are joined unsplit, which is still
-    correct. ``null_spread`` is the number of distinct salts given to NULL keys.
+    ``ceil(rows / hot_rows)`` salts. In tables of more than ``hot_keys * hot_rows`` rows,
+    ``hot_rows`` grows with the table, so that no more than ``hot_keys`` keys can be hot
+    and their table stays small enough to broadcast. ``null_spread`` is the number of distinct salts given to NULL keys.
     ``detect=False`` turns salting off; NULL spreading stays on.
     """
 
     hot_rows: int = 1_000_000
-    max_hot_keys: int = 10_000
-    max_salts: int = 4096
+    hot_keys: int = 10_000
     null_spread: int = 1024
     detect: bool = True
 
@@ -57,26 +57,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _heavy(keyed: DataFrame, policy: SkewPolicy) -> DataFrame:
-    return (
-        keyed.where(F.col(HOT_KEY).isNotNull())
-        .groupBy(HOT_KEY)
-        .count()
-        .where(F.col("count") > policy.hot_rows)
-        .orderBy(F.col("count").desc())
-        .limit(policy.max_hot_keys)
-    )
-
-
-def _salts(count: int, policy: SkewPolicy) -> int:
-    return max(1, min(policy.max_salts, math.ceil(count / max(1, policy.hot_rows))))
+def _row_counts(dfs: dict[str, DataFrame]) -> dict[str, int]:
+    """Rows of each DataFrame, counted in one job."""
+    branches = [df.groupBy().count().select(F.lit(name).alias("name"), "count") for name, df in dfs.items()]
+    return {r["name"]: r["count"] for r in reduce(DataFrame.unionByName, branches).collect()}
 
 
 def hot_keys(df: DataFrame, key: Column | str, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame | None:
     """Keys of ``df`` heavy enough to split, with their salt counts, or None if there are none.
 
     Runs one aggregation job now and returns a small local DataFrame of at most
-    ``policy.max_hot_keys`` rows ``(__hot_key, __hot_salts)``, safe to broadcast.
+    ``policy.hot_keys`` rows ``(__hot_key, __hot_salts)``, safe to broadcast.
     """
     return hot_keys_many({"key": (df, key)}, policy)["key"]
 
@@ -84,26 +75,37 @@ def hot_keys(df: DataFrame, key: Column | str, policy: SkewPolicy = DEFAULT_POLI
 def hot_keys_many(
     specs: dict[str, tuple[DataFrame, Column | str]], policy: SkewPolicy = DEFAULT_POLICY
 ) -> dict[str, DataFrame | None]:
-    """``hot_keys`` for several (DataFrame, key) pairs, counted together in one job."""
+    """``hot_keys`` for several (DataFrame, key) pairs, counted together.
+
+    A table of at most ``hot_rows`` rows can't hold a hot key and isn't looked at further.
+    """
+    out: dict[str, DataFrame | None] = {name: None for name in specs}
     if not policy.detect or not specs:
-        return {name: None for name in specs}
+        return out
+    least = {
+        name: max(1, policy.hot_rows, rows // policy.hot_keys)
+        for name, rows in _row_counts({name: df for name, (df, _) in specs.items()}).items()
+        if rows > policy.hot_rows
+    }
+    specs = {name: specs[name] for name in least}
+    if not specs:
+        return out
     branches, types = [], {}
     for name, (df, key) in specs.items():
         keyed = df.select(_col(key).alias(HOT_KEY))
         types[name] = keyed.schema[0].dataType
-        heavy = _heavy(keyed, policy)
+        counts = keyed.where(F.col(HOT_KEY).isNotNull()).groupBy(HOT_KEY).count()
+        heavy = counts.where(F.col("count") > least[name])
         branches.append(heavy.select(F.lit(name).alias("spec"), F.col(HOT_KEY).cast("string").alias(HOT_KEY), "count"))
     union = branches[0]
     for b in branches[1:]:
         union = union.unionByName(b)
     found: dict[str, list] = {name: [] for name in specs}
     for row in union.collect():
-        found[row["spec"]].append((row[HOT_KEY], _salts(row["count"], policy)))
+        found[row["spec"]].append((row[HOT_KEY], math.ceil(row["count"] / least[row["spec"]])))
     spark = next(iter(specs.values()))[0].sparkSession
-    out: dict[str, DataFrame | None] = {}
     for name, rows in found.items():
         if not rows:
-            out[name] = None
             continue
         schema = StructType([StructField(HOT_KEY, StringType(), False), StructField(HOT_SALTS, IntegerType(), False)])
         local = spark.createDataFrame(rows, schema)

@@ -124,7 +124,7 @@ def unassigned_ship_dates(
     points = release.select("release_key", "ship_date")
     covered = interval_coverage(
         points, period, "ship_date", "begin_date", "end_date",
-        point_key="release_key", count_name="periods", broadcast_rows=broadcast_rows, policy=policy,
+        count_name="periods", broadcast_rows=broadcast_rows, policy=policy,
     )
     return covered.where(F.col("periods") != 1)
 

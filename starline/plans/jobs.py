@@ -32,7 +32,7 @@ from starline.functions.measures import amount, quantity_remaining
 from starline.operators.intervals import interval_join
 from starline.operators.joins import key_join, lookup_key
 from starline.operators.rows import distinct_rows, project, sort_nulls_first
-from starline.plans import audits
+from starline.plans import audits, reports
 from starline.plans.dimensions import (
     DIMENSIONS,
     build_dimension,
@@ -46,7 +46,6 @@ from starline.plans.fact import fact_from_sources
 from starline.plans.refresh import (
     refresh,
     refresh_dimensions,
-    resume_refresh,
     stored_row_counts,
 )
 from starline.sources.catalog import (
@@ -368,11 +367,6 @@ def star_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(spark, source_namespace(spark, folder), target_namespace(spark, folder))
 
 
-def refresh_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Finish whatever a previous refresh of this folder left undone; returns the stored fact."""
-    return resume_refresh(spark, source_namespace(spark, folder), target_namespace(spark, folder))
-
-
 # Reports ---------------------------------------------------------------------------------
 
 
@@ -430,3 +424,18 @@ def orphan_shipment_lines(spark: SparkSession, folder: str) -> DataFrame:
 def fact_unresolved_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per fact key column, how many fact rows came back with it NULL."""
     return audits.fact_unresolved_keys(_fact(spark, folder, ordered=False))
+
+
+def period_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per fiscal period and quarter, each release counted once."""
+    return reports.period_revenue(read_folder(spark, folder, [*SOURCES, "src_dated_price"]))
+
+
+def customer_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Open quantity and value per ship-to customer."""
+    return reports.customer_open_orders(read_folder(spark, folder, [*SOURCES, "src_dated_price"]))
+
+
+def late_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Releases shipped after their due day, with totals per customer and part."""
+    return reports.late_releases(read_folder(spark, folder))

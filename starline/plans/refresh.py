@@ -20,7 +20,10 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import uuid
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +54,25 @@ def load_sources(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
 def inputs_fingerprint(sources: dict[str, DataFrame]) -> str:
     """A digest of the sources' schemas and data files and of the builder version.
 
-    Data files are listed from the catalog's metadata; no data is read. A source
-    rewritten by a normal table write gets new file names and so a new fingerprint.
+    Files count by path, size and modification time. They are digested on the executors,
+    one row per source comes back, and no column of data is read. A source whose files
+    can't be told (no files, or a format that doesn't report them) makes the digest
+    unlike any other, so what was built from it never counts as current.
     """
+    parts = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
     digest = hashlib.sha256(BUILD_VERSION.encode())
+    try:
+        files = [
+            df.select(F.xxhash64(*parts).alias("file")).distinct().select(F.lit(name).alias("name"), "file")
+            .groupBy("name").agg(F.count("*").alias("n"), F.bit_xor("file").alias("files"))
+            for name, df in sorted(sources.items())
+        ]
+        found = {r["name"]: [r["n"], r["files"]] for r in reduce(DataFrame.unionByName, files).collect()}
+    except AnalysisException:
+        found = {}
     for name in sorted(sources):
-        df = sources[name]
-        digest.update(json.dumps([name, df.schema.json(), sorted(df.inputFiles())]).encode())
+        known = found.get(name) or uuid.uuid4().hex
+        digest.update(json.dumps([name, sources[name].schema.json(), known]).encode())
     return digest.hexdigest()
 
 

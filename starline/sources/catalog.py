@@ -7,7 +7,7 @@ name and under its alias, so SQL written against either spelling resolves. A tab
 that fails to load is skipped and reported; the others still bind. The required-source
 check reports what is missing and warns, and never stops the run.
 
-Everything here touches only catalog metadata: no table data is scanned.
+Apart from one row per bound table, only catalog metadata is read.
 """
 
 from __future__ import annotations
@@ -82,12 +82,13 @@ def bind_sources(spark: SparkSession, namespace: str, discovered: Iterable[tuple
 
     When the two names differ only by case, one view serves both (view names are
     case-insensitive). A table that fails to load is logged, recorded in
-    ``Binding.failed`` and skipped.
+    ``Binding.failed`` and skipped; to find out, its first row is read.
     """
     binding = Binding()
     for table_name, alias in discovered:
         try:
             df = spark.read.table(f"{quote_name(namespace)}.{quote_name(table_name)}")
+            df.head(1)
             df.createOrReplaceTempView(table_name)
             binding.views[table_name] = table_name
             if alias.lower() != table_name.lower():

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -66,8 +67,10 @@ def read_folder(spark: SparkSession, folder: str, names: Iterable[str] = SOURCES
 def register_folder(spark: SparkSession, folder: str, namespace: str, names: Iterable[str] = SOURCES) -> list[str]:
     """Register ``<folder>/<name>.parquet`` as external table ``namespace.name`` for each name.
 
-    Tables already registered are kept; a name whose files are absent is skipped, so
-    the namespace simply lacks it. Returns the names registered or already present.
+    Tables already registered are kept, and their files are listed anew, as an export may
+    have replaced them. A name whose files are absent is skipped, so the namespace simply
+    lacks it. Files that can't be read are registered with the declared schema: the
+    namespace has the table, and binding reports that it fails to load. Returns the names registered or already present.
     """
     check_identifier(namespace)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)}")
@@ -75,11 +78,21 @@ def register_folder(spark: SparkSession, folder: str, namespace: str, names: Ite
     for name in names:
         table = f"{namespace}.{name}"
         if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
             present.append(name)
             continue
+        path = source_path(folder, name)
+        try:  # With the schema given, this looks only for the path.
+            spark.read.schema(source_schema(name)).parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.info("no source %s under %s", name, folder)
+            continue
         try:
-            spark.catalog.createTable(table, path=source_path(folder, name), source="parquet")
-            present.append(name)
+            spark.catalog.createTable(table, path=path, source="parquet")
         except Exception as exc:
-            log.info("no source %s under %s: %s", name, folder, str(exc).splitlines()[0] if str(exc) else exc)
+            log.warning("source %s under %s can't be read: %s", name, folder, exc)
+            spark.catalog.createTable(table, path=path, source="parquet", schema=source_schema(name))
+        present.append(name)
     return present

@@ -2,7 +2,7 @@
 
 Keys that the jobs read as integers arrive as text; other ids are 64-bit integers;
 timestamps carry no time zone. The builders also accept numeric text keys and text
-numeric keys, so a source whose types drift still builds.
+numeric keys, so a source whose keys drift still builds.
 """
 
 from __future__ import annotations
@@ -49,6 +49,9 @@ SOURCE_DDL = {
 
 SOURCES = tuple(SOURCE_DDL)
 
+# Read by the sales reports alone, not by the star schema.
+REPORT_DDL = {"src_dated_price": "po_line_key bigint, effective_from timestamp_ntz, price double"}
+
 # Sources whose absence is reported as critical when binding.
 CRITICAL_SOURCES = ("src_po", "src_po_line", "src_part")
 
@@ -56,7 +59,7 @@ CRITICAL_SOURCES = ("src_po", "src_po_line", "src_part")
 def source_schema(name: str) -> StructType:
     """The declared schema of a source; every column is nullable."""
     fields = []
-    for item in SOURCE_DDL[name].split(","):
+    for item in {**SOURCE_DDL, **REPORT_DDL}[name].split(","):
         column, type_name = item.split()
         fields.append(StructField(column, _TYPES[type_name], True))
     return StructType(fields)

@@ -2,33 +2,38 @@
 
 A plain ``saveAsTable(mode="overwrite")`` on a Parquet table drops the old table before
 it writes the new one, so a write that fails part-way leaves nothing readable. Here
-each output name is a view over one of two physical buffer tables, ``<name>__a`` and
-``<name>__b``:
+each output name is a view over a version table, ``<name>__v...``:
 
-1. the new rows are written to the buffer the view does not show, replacing that
-   buffer whole (Spark's own overwrite, on a table no reader is using);
+1. the new rows are written to a version with a name of its own, so that neither readers
+   nor anything a killed write left behind is in the way;
 2. only when that write has committed is the view re-pointed at it, in one catalog
-   call, with table properties recording which buffer is live and any caller
-   properties (such as a fingerprint of the inputs).
-
-A failed write leaves the view and its buffer untouched. Readers use the name like any
-table: ``spark.table(name)``, SQL, or a load of the live buffer's files through
-``read_stored_files``. A table that already exists under the name as an ordinary table
-is replaced by the view once the new rows are safely written. The swap is not a
-transaction across tables, and two writers of one name at the same time are not
-supported. For catalogs with an atomic replace (Iceberg, Delta), ``replace_table`` can
-write the name directly with ``direct=True``.
+   call, with table properties recording the live version and any caller properties
+   (such as a fingerprint of the inputs).
+
+A failed write leaves the view and its version untouched. A version stays readable for
+the next ``KEPT_VERSIONS - 1`` replacements, then it is dropped by the application that
+wrote it; versions of earlier applications are left for the catalog's owner, who finds
+them with ``old_versions``. An ordinary table under the name becomes a version once the
+new rows are safely written. The swap is not a transaction across tables, and two
+writers of one name at the same time are not supported. For catalogs with an atomic
+replace (Iceberg, Delta), ``replace_table`` can write the name directly with
+``direct=True``.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starline.sources.catalog import quote_name
 
-BUFFER_KEY = "starline.buffer"
+VERSION_KEY = "starline.version"
 FORMAT_KEY = "starline.format"
-_BUFFERS = ("a", "b")
+#: Versions of a table that stay readable, the live one included.
+KEPT_VERSIONS = 3
+_written: dict[tuple[str, str], list[str]] = {}
 
 
 def _split(table: str) -> tuple[str, str]:
@@ -38,9 +43,10 @@ def _split(table: str) -> tuple[str, str]:
     return namespace, name
 
 
-def buffer_name(table: str, buffer: str) -> str:
+def new_version(table: str) -> str:
+    """A name for a version of ``table`` that nothing else has; later ones sort after earlier ones."""
     namespace, name = _split(table)
-    return f"{namespace}.{name}__{buffer}"
+    return f"{namespace}.{name}__v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
 
 
 def table_type(spark: SparkSession, table: str) -> str | None:
@@ -63,12 +69,16 @@ def stored_properties(spark: SparkSession, table: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in rows}
 
 
-def live_buffer(spark: SparkSession, table: str) -> str | None:
-    """Which buffer the view ``table`` shows, or None if it is not such a view."""
-    if table_type(spark, table) != "VIEW":
-        return None
-    buffer = stored_properties(spark, table).get(BUFFER_KEY)
-    return buffer if buffer in _BUFFERS else None
+def live_version(spark: SparkSession, table: str) -> str | None:
+    """The version that the view ``table`` shows, or None if it is not such a view."""
+    return stored_properties(spark, table).get(VERSION_KEY) if table_type(spark, table) == "VIEW" else None
+
+
+def old_versions(spark: SparkSession, table: str) -> list[str]:
+    """All versions of ``table`` but the live one, oldest first."""
+    namespace, name = _split(table)
+    found = [f"{namespace}.{t.name}" for t in spark.catalog.listTables(namespace) if t.name.startswith(f"{name.lower()}__v")]
+    return sorted(v for v in found if v != live_version(spark, table))
 
 
 def _literal(value: str) -> str:
@@ -99,27 +109,28 @@ def replace_table(
         spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ({listing})")
         return table
 
-    live = live_buffer(spark, table)
-    target = "b" if live == "a" else "a"
-    physical = buffer_name(table, target)
-    df.write.format(format).mode("overwrite").saveAsTable(physical)
+    physical = new_version(table)
+    df.write.format(format).saveAsTable(physical)
 
     existing = table_type(spark, table)
     if existing is not None and existing != "VIEW":
-        spark.sql(f"DROP TABLE {quote_name(table)}")
-    props[BUFFER_KEY] = target
+        spark.sql(f"ALTER TABLE {quote_name(table)} RENAME TO {quote_name(new_version(table))}")
+    props[VERSION_KEY] = physical
     listing = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in props.items())
     spark.sql(
         f"CREATE OR REPLACE VIEW {quote_name(table)} TBLPROPERTIES ({listing}) "
         f"AS SELECT * FROM {quote_name(physical)}"
     )
+    written = _written.setdefault((spark.sparkContext.applicationId, table), [])
+    written.append(physical)
+    while len(written) > KEPT_VERSIONS:
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(written.pop(0))}")
     return physical
 
 
 def physical_table(spark: SparkSession, table: str) -> str:
-    """The table holding the stored rows: the live buffer of a view, else the table."""
-    buffer = live_buffer(spark, table)
-    return buffer_name(table, buffer) if buffer else table
+    """The table holding the stored rows: the live version of a view, else the table."""
+    return live_version(spark, table) or table
 
 
 def read_stored(spark: SparkSession, table: str) -> DataFrame:

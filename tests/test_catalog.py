@@ -23,7 +23,7 @@ from starline.sources import (
     scan_source,
     stored_properties,
 )
-from starline.sources.tables import buffer_name, live_buffer, table_type
+from starline.sources.tables import live_version, new_version, old_versions, table_type
 
 
 def fresh(prefix: str) -> str:
@@ -111,13 +111,13 @@ def test_register_folder_skips_absent_files(spark, tmp_path):
     assert rows_of(spark.table(f"{ns}.src_price")) == bag([(1, 2.5)])
 
 
-def test_replace_table_swaps_buffers(spark, namespace):
+def test_replace_table_shows_the_new_version(spark, namespace):
     table = f"{namespace}.dim_part"
-    replace_table(spark.createDataFrame([(1, "a")], "k int, v string"), table, properties={"note": "first"})
-    assert live_buffer(spark, table) == "a"
+    first = replace_table(spark.createDataFrame([(1, "a")], "k int, v string"), table, properties={"note": "first"})
+    assert live_version(spark, table) == first
     assert stored_properties(spark, table)["note"] == "first"
     replace_table(spark.createDataFrame([(2.5,), (3.5,)], "x double"), table)
-    assert live_buffer(spark, table) == "b"
+    assert old_versions(spark, table) == [first]
     assert read_stored(spark, table).columns == ["x"]
     assert rows_of(read_stored(spark, table)) == bag([(2.5,), (3.5,)])
     assert rows_of(read_stored_files(spark, table)) == bag([(2.5,), (3.5,)])
@@ -133,14 +133,14 @@ def test_replace_table_over_an_ordinary_table(spark, namespace):
 
 def test_failed_write_leaves_previous_table_readable(spark, namespace):
     table = f"{namespace}.dim_part"
-    replace_table(spark.createDataFrame([(1,), (2,)], "k int"), table)
+    first = replace_table(spark.createDataFrame([(1,), (2,)], "k int"), table)
     broken = spark.createDataFrame([("1",), ("x",)], "k string").select(
         F.when(F.col("k") == "x", F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("k")).alias("k")
     )
     with pytest.raises(Exception):
         replace_table(broken, table)
     assert rows_of(read_stored(spark, table)) == bag([(1,), (2,)])
-    assert live_buffer(spark, table) == "a"
+    assert live_version(spark, table) == first
     replace_table(spark.createDataFrame([(3,)], "k int"), table)
     assert rows_of(read_stored(spark, table)) == bag([(3,)])
 
@@ -152,7 +152,28 @@ def test_read_of_missing_table_fails(spark, namespace):
         read_stored_files(spark, f"{namespace}.nothing")
 
 
-def test_buffer_names(spark):
-    assert buffer_name("a.b.t", "a") == "a.b.t__a"
+def test_version_names(spark):
+    assert new_version("a.b.t").startswith("a.b.t__v")
+    assert new_version("a.b.t") < new_version("a.b.t")
     with pytest.raises(ValueError):
-        buffer_name("t", "a")
+        new_version("t")
+
+
+def test_readers_outlive_two_replacements(spark, namespace):
+    table = f"{namespace}.dim_part"
+    replace_table(spark.createDataFrame([(1,)], "k int"), table)
+    reader = read_stored(spark, table)
+    for k in (2, 3):
+        replace_table(spark.createDataFrame([(k,)], "k int"), table)
+    assert rows_of(reader) == bag([(1,)])
+    replace_table(spark.createDataFrame([(4,)], "k int"), table)
+    assert len(old_versions(spark, table)) == 2
+
+
+def test_unreadable_source_is_reported(spark, tmp_path):
+    (tmp_path / "src_price.parquet").write_bytes(b"made up for the test: not a Parquet file")
+    ns = fresh("broken")
+    assert register_folder(spark, str(tmp_path), ns) == ["src_price"]
+    report = {r[0]: r for r in register_sources(spark, ns)}
+    assert report["src_price"][1:3] == ("src_price", False)
+    assert report["src_po"][1:3] == (None, False)

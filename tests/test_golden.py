@@ -120,7 +120,7 @@ def test_fact(spark, ansi, bin_days):
 
 def test_fact_with_every_key_salted(spark):
     s = golden_sources(spark)
-    policy = SkewPolicy(hot_rows=0, max_salts=3)
+    policy = SkewPolicy(hot_rows=0)
     fact = fact_from_sources(s, golden_dimensions(s), policy=policy)
     assert rows_of(fact) == bag(EXPECTED_FACT)
 

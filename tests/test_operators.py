@@ -24,7 +24,7 @@ from starline.operators import (
 )
 
 # A policy that counts any key with more than two rows as hot, so small inputs are salted.
-TINY = SkewPolicy(hot_rows=2, max_hot_keys=100, max_salts=3, null_spread=4)
+TINY = SkewPolicy(hot_rows=2, null_spread=4)
 
 
 def test_cast_modes(spark, ansi):
@@ -99,7 +99,7 @@ def test_salted_inner_join_equals_brute_force(spark, left_rows, right_rows, hot)
 
 def test_hot_keys_are_bounded_and_found(spark):
     df = spark.createDataFrame([(1,)] * 7 + [(2,)] * 3 + [(3,)], "k int")
-    hot = hot_keys(df, "k", SkewPolicy(hot_rows=2, max_hot_keys=1, max_salts=3))
+    hot = hot_keys(df, "k", SkewPolicy(hot_rows=2, hot_keys=3))
     assert [tuple(r) for r in hot.collect()] == [(1, 3)]
     assert hot_keys(df, "k", SkewPolicy(hot_rows=100)) is None
 
@@ -158,7 +158,7 @@ def test_interval_coverage_equals_brute_force(spark, times, spans, broadcast_row
     intervals = [(b, e, f"p{i}") for i, (b, e) in enumerate(spans)]
     pdf = spark.createDataFrame(points, "pid int, t timestamp_ntz")
     idf = spark.createDataFrame(intervals, "b timestamp_ntz, e timestamp_ntz, name string")
-    out = interval_coverage(pdf, idf, "t", "b", "e", point_key="pid", count_name="n", broadcast_rows=broadcast_rows)
+    out = interval_coverage(pdf, idf, "t", "b", "e", count_name="n", broadcast_rows=broadcast_rows)
     want = Counter()
     for pid, t in points:
         n = sum(1 for b, e, _ in intervals if t is not None and b is not None and e is not None and b <= t < e)
@@ -197,3 +197,24 @@ def test_sort_nulls_first(spark):
     df = spark.createDataFrame([(ts(3), "a"), (None, "b"), (ts(1), "c"), (None, "d"), (ts(2), "e")], "t timestamp_ntz, k string")
     got = [r["t"] for r in sort_nulls_first(df, "t", ["k"]).collect()]
     assert got == [None, None, ts(1), ts(2), ts(3)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_coverage_keeps_every_point_row(spark, broadcast_rows):
+    points = spark.createDataFrame([(1, "2024-01-05"), (1, "2024-01-05"), (1, "2024-03-05"), (None, None)], "k int, t string")
+    points = points.withColumn("t", F.to_timestamp_ntz("t"))
+    periods = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01' AS b, TIMESTAMP_NTZ '2024-02-01' AS e")
+    found = interval_coverage(points, periods, "t", "b", "e", count_name="n", broadcast_rows=broadcast_rows)
+    assert sorted((r["k"] or 0, r["n"]) for r in found.collect()) == [(0, 0), (1, 0), (1, 1), (1, 1)]
+
+
+def test_open_ended_period_keeps_points_in_place(spark):
+    points = spark.createDataFrame([(1, "2024-01-05"), (2, "2500-01-01"), (3, "1900-01-01")], "k int, t string")
+    points = points.withColumn("t", F.to_timestamp_ntz("t"))
+    periods = spark.sql(
+        "SELECT TIMESTAMP_NTZ '2020-01-01' AS b, TIMESTAMP_NTZ '9999-12-31' AS e, 'open' AS name "
+        "UNION ALL SELECT TIMESTAMP_NTZ '2024-01-01', TIMESTAMP_NTZ '2024-02-01', 'january'"
+    )
+    joined = interval_join(points, periods, "t", "b", "e", bin_days=1, broadcast_rows=5000)
+    assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["k"], r["name"] or "") for r in joined.collect()) == [(1, "january"), (1, "open"), (2, "open"), (3, "")]

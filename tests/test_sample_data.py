@@ -22,8 +22,6 @@ JOBS = {
     "dim_po": jobs.dim_po,
     "dim_part": jobs.dim_part,
     "dim_release": jobs.dim_release,
-    "fact_sales_release": jobs.fact_sales_release,
-    "star_refresh": jobs.star_refresh,
     "dimension_refresh": jobs.dimension_refresh,
     "project_rename": jobs.project_rename,
     "inner_join_cast_key": jobs.inner_join_cast_key,
@@ -45,15 +43,16 @@ JOBS = {
     "stored_table_read": jobs.stored_table_read,
     "overwrite_sink": jobs.overwrite_sink,
     "release_open_quantity": jobs.release_open_quantity,
-    "fact_fanout_audit": jobs.fact_fanout_audit,
     "dropped_releases": jobs.dropped_releases,
     "unassigned_ship_dates": jobs.unassigned_ship_dates,
     "key_cast_failures": jobs.key_cast_failures,
     "overshipped_releases": jobs.overshipped_releases,
     "lines_without_release": jobs.lines_without_release,
     "price_conflicts": jobs.price_conflicts,
+    "period_revenue": jobs.period_revenue,
+    "customer_open_orders": jobs.customer_open_orders,
+    "late_releases": jobs.late_releases,
     "orphan_shipment_lines": jobs.orphan_shipment_lines,
-    "fact_unresolved_keys": jobs.fact_unresolved_keys,
 }
 
 SQL_DIR = resources.files("starline.plans")
