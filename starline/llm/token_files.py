@@ -17,7 +17,6 @@ import os
 import struct
 import uuid
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,7 @@ SKIPPABLE, SEEK_TABLE, SEEKABLE, WITH_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92
 NO_ID = -(1 << 63)
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _READ_AHEAD = 8 << 20
-#: Words whose ids one Python worker remembers.
+#: Words whose ids one Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1 << 20
 
 
@@ -173,32 +172,42 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(read, "doc_id long, start long, token_ids binary")
 
 
-class WordTokens:
-    """Packed token ids of texts by the tokenizers library, which sees each word once for many texts.
+class WordTokens(dict):
+    """Packed token ids of words by the tokenizers library, which sees each word once for many texts.
 
-    For vocabularies that drop white space, ignore case and keep letters and punctuation
-    apart: there, the ids of a text are those of its words in a row.
+    For vocabularies that drop white space, ignore case, leave plain letters as they are and
+    keep letters and punctuation apart: there, the ids of a text are those of its words in a row.
     """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._of_word = lru_cache(REMEMBERED_WORDS)(self._encode)
+        self._model = self._tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self._encode(word)
+        return ids
 
     def _encode(self, word: bytes) -> bytes:
         # A word in other letters or before a mark is known from its plain form. Added tokens
         # like <|this|> are told by their letters' case, so they are left as they are.
         if b"<|" not in word:
             if word != (small := word.lower()):
-                return self._of_word(small)
+                return self[small]
+            if word.isalpha():
+                return np.array([t.id for t in self._model.tokenize(word.decode())], "<u4").tobytes()
             bare = word.rstrip(b".,;:!?#$%&*")
             if bare != word and bare[-1:].isalpha():
-                return self._of_word(bare) + self._of_word(word[len(bare) :])
+                return self[bare] + self[word[len(bare) :]]
         return np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self._of_word, text.encode("utf-8", "replace").split()))
+        """Packed ids of a whole text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        raw = text.encode("utf-8", "replace")
+        return b"".join(map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split()))
 
 
 _loaded: dict[int, WordTokens] = {}

@@ -89,6 +89,17 @@ def test_token_ids_equal_the_library(name):
             assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_word_ids_stay_right_when_the_memory_starts_afresh(monkeypatch):
+    path = os.path.join(VOCABULARIES, token_files.VOCABULARY)
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 3)
+    with open(path, encoding="utf-8") as file:
+        own = token_files.WordTokens(file.read())
+    library = Tokenizer.from_file(path)
+    for text in ["One two, THREE four.", "one İ <|endoftext|> <|ENDOFTEXT|>", "", "two's I\u0307 é, e\u0301!"] * 2:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(own) < 20
+
+
 def test_token_files_round_trip_and_read_one_document(spark, odd):
     folder = shared_folder(spark, "test")
     token_files.write_token_files(odd, lambda t: (t or "").encode("utf-32-le"), folder)
