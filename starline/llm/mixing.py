@@ -21,7 +21,7 @@ TOPICS = {
     "contact": r"\w@\w[\w-]*\.\w|\+\d[\d ()-]{7}",
     "tabular": r"\|",
 }
-#: Target weights are today's shares of tokens to this power: under 1 levels them out.
+#: A cell counts towards the target weights with its tokens to this power: under 1 levels them out.
 TEMPER = 0.9
 #: Sources and languages with a smaller share of tokens are weighted together, as one,
 #: so that there are at most 1 / share of each.
@@ -43,10 +43,13 @@ def topic(text: str) -> Column:
 
 
 def tempered_targets(cells: DataFrame, dimension: str) -> DataFrame:
-    """(dimension, target) with targets that add up to 1, from the cells' tokens."""
-    shares = cells.groupBy(dimension).agg(F.pow(F.sum("tokens"), TEMPER).alias("target"))
-    whole = Window.partitionBy(F.lit(0))
-    return shares.withColumn("target", F.col("target") / F.sum("target").over(whole))
+    """(dimension, target): sums of the cells' levelled tokens.
+
+    All dimensions sum up the same cells, so their targets can be met together, even where
+    a source has nearly all of a language. Otherwise a few stray documents would have to
+    make up the difference, and to weigh so much that hardly any others are drawn.
+    """
+    return cells.groupBy(dimension).agg(F.sum(F.pow("tokens", F.lit(TEMPER))).alias("target"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:

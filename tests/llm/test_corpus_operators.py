@@ -181,6 +181,14 @@ def test_raking_meets_all_targets(spark, odd):
     assert {r["doc_id"] for r in drawn} <= {None, 3, 4, 5, 6, 7}
 
 
+def test_stray_documents_leave_the_corpus_to_be_drawn(spark):
+    rng = random.Random(9)
+    rows = [(i, words(rng, 50), *(("ja", "c") if i % 3 == 2 else ("en", "ab"[i % 3])), 0) for i in range(600)]
+    strays = [(1000, words(rng, 5), "ja", "a", 0)]
+    drawn = mixing.mixed_sample(spark.createDataFrame(rows + strays, SCHEMA))
+    assert drawn.count() > 200
+
+
 def test_fixity_audit_finds_each_damaged_record(spark, tmp_path):
     rng = random.Random(8)
     records = [rng.randbytes(rng.randrange(0, 9000)) for _ in range(300)]
