@@ -23,10 +23,8 @@ TOPICS = {
 }
 #: A cell counts towards the target weights with its tokens to this power: under 1 levels them out.
 TEMPER = 0.9
-#: Sources and languages with a smaller share of tokens are weighted together, as one,
-#: so that there are at most 1 / share of each.
-LEAST_SHARE = 0.001
-DIMENSIONS = ("source", "lang", "topic")
+#: Up to so many cells are scaled in one task, which is quicker; more are scaled by grouped sums.
+ONE_TASK_CELLS = 100_000
 #: Rounds between two looks at the fit, and the relative error at which it is done.
 ROUNDS, TOLERANCE, MOST_LOOKS = 4, 1e-6, 25
 
@@ -56,20 +54,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """The cells with `weight`, whose sums meet the targets of every dimension.
 
     `cells` has a row per combination with its `tokens`; `targets` has a table (dimension,
-    target) per dimension, for every value in the cells. Cells are few, as small sources
-    and languages are pooled before, so one task scales them all. Targets that no weights
-    can meet (a source that exists in one language only, say) are met as nearly as the
-    rounds allow.
+    target) per dimension, for every value in the cells. Targets that no weights can meet
+    (a source that exists in one language only, say) are met as nearly as the rounds allow.
     """
     for dimension, wanted in targets.items():
         cells = cells.join(wanted.withColumnRenamed("target", f"{dimension}_target"), dimension)
     cells = stored(cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double")), "cells")
+    scaled = _scaled_in_one_task if cells.count() <= ONE_TASK_CELLS else _scaled_by_sums
     for _ in range(MOST_LOOKS):
-        fitted = cells.coalesce(1)
-        for dimension in [*targets] * ROUNDS:
-            total = F.sum("weight").over(Window.partitionBy(dimension))
-            fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"{dimension}_target") / total)
-        cells = stored(fitted, "cells")
+        cells = stored(scaled(cells, [*targets] * ROUNDS), "cells")
         first = next(iter(targets))
         off = cells.groupBy(first, f"{first}_target").agg(F.sum("weight").alias("weight"))
         worst = off.agg(F.max(F.abs(F.col("weight") / F.col(f"{first}_target") - 1))).first()[0]
@@ -78,6 +71,32 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return cells
 
 
+def _scaled_in_one_task(cells: DataFrame, dimensions: list[str]) -> DataFrame:
+    """The cells with `weight` scaled to the targets of one dimension after the other."""
+    cells = cells.coalesce(1)
+    for dimension in dimensions:
+        total = F.sum("weight").over(Window.partitionBy(dimension))
+        cells = cells.withColumn("weight", F.col("weight") * F.col(f"{dimension}_target") / total)
+    return cells
+
+
+def _scaled_by_sums(cells: DataFrame, dimensions: list[str]) -> DataFrame:
+    """The same for any number of cells: only a factor per value of each dimension is stored on the way."""
+    factors = {}
+    for dimension in dimensions:
+        others = _weighted(cells, {d: f for d, f in factors.items() if d != dimension})
+        sums = others.groupBy(dimension, f"{dimension}_target").agg(F.sum("weight").alias("total"))
+        factor = (F.col(f"{dimension}_target") / F.col("total")).alias("factor")
+        factors[dimension] = stored(sums.select(dimension, factor), "factors")
+    return _weighted(cells, factors)
+
+
+def _weighted(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    for dimension, factor in factors.items():
+        cells = cells.join(factor, dimension).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+    return cells
+
+
 def mixed_sample(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The drawn documents, with `topic`, `n_tokens` and the `probability` with which each was drawn.
 
@@ -87,42 +106,21 @@ def mixed_sample(documents: DataFrame, seed: int = 0) -> DataFrame:
     have no weight and are left out. Columns that already have the new names are replaced.
     """
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    marked = documents.withColumns({"topic": topic("text"), "n_tokens": token_count("text"), "_draw": draw})
+    named = {f"_{d}": F.coalesce(F.col(d).cast("string"), F.lit("")) for d in ("source", "lang")}
+    marked = documents.withColumns({**named, "topic": topic("text"), "n_tokens": token_count("text"), "_draw": draw})
     marked = stored(marked.drop("probability").where("n_tokens > 0"), "marked")
-    named = {d: F.coalesce(F.col(d).cast("string"), F.lit("")).alias(d) for d in DIMENSIONS}
-    sums = marked.groupBy(*named.values()).agg(F.sum("n_tokens").alias("tokens"))
-    sums = stored(sums, "token-sums")
-    total = sums.agg(F.sum("tokens")).first()[0] or 0
-    cells, places = sums, {}
-    for dimension in ("source", "lang"):
-        large = sums.groupBy(dimension).agg(F.sum("tokens").alias("of")).where(F.col("of") >= LEAST_SHARE * total)
-        places[dimension] = stored(large.select(F.col(dimension).alias(f"{dimension}_name")), "large")
-        cells = _placed(cells, dimension, places[dimension])
-    groups = [f"{d}_group" for d in ("source", "lang")] + ["topic"]
-    cells = stored(cells.groupBy(*groups).agg(F.sum("tokens").alias("tokens")), "cells")
+    groups = ["_source", "_lang", "topic"]
+    cells = stored(marked.groupBy(*groups).agg(F.sum("n_tokens").alias("tokens")), "cells")
     fitted = rake(cells, {d: tempered_targets(cells, d) for d in groups})
     ratio = F.col("weight") / F.col("tokens")
     most = fitted.agg(F.max(ratio)).first()[0]
     chances = stored(fitted.select(*groups, (ratio / F.lit(most)).alias("probability")), "chances")
 
-    for dimension in ("source", "lang"):
-        marked = _placed(marked, dimension, places[dimension])
-    drawn = marked.join(F.broadcast(chances), groups).where("_draw < probability")
+    drawn = marked.join(chances, groups).where("_draw < probability")
     kept = [c for c in documents.columns if c not in ("topic", "n_tokens", "probability")]
     return drawn.select(*kept, "topic", "n_tokens", "probability")
 
 
-def _placed(rows: DataFrame, dimension: str, large: DataFrame) -> DataFrame:
-    """The rows with `<dimension>_group`: the dimension's value, or NULL's stand-in for all small ones.
-
-    `large` has at most 1 / LEAST_SHARE rows.
-    """
-    name = F.coalesce(F.col(dimension).cast("string"), F.lit(""))
-    joined = rows.join(F.broadcast(large), name == F.col(f"{dimension}_name"), "left")
-    group = F.when(F.col(f"{dimension}_name").isNull(), "small").otherwise(F.concat(F.lit("="), f"{dimension}_name"))
-    return joined.withColumn(f"{dimension}_group", group).drop(f"{dimension}_name")
-
-
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's documents drawn to the target mix, without their texts."""
     return mixed_sample(spark.read.parquet(f"{folder}/documents.parquet")).drop("text")

@@ -168,7 +168,9 @@ def test_classifier_grades_held_out_texts(spark, odd):
     assert [r["selected"] for r in quality_classifier.grade_documents(odd, nothing).where("doc_id < 3").collect()] == [False] * 3
 
 
-def test_raking_meets_all_targets(spark, odd):
+@pytest.mark.parametrize("one_task_cells", [0, 100])
+def test_raking_meets_all_targets(spark, odd, monkeypatch, one_task_cells):
+    monkeypatch.setattr(mixing, "ONE_TASK_CELLS", one_task_cells)
     cells = [(s, t, n) for s, t, n in (("a", "x", 10), ("a", "y", 50), ("b", "x", 5), ("b", "y", 900))]
     targets = {
         "source": spark.createDataFrame([("a", 0.4), ("b", 0.6)], "source string, target double"),
@@ -189,6 +191,14 @@ def test_stray_documents_leave_the_corpus_to_be_drawn(spark):
     assert drawn.count() > 200
 
 
+def test_small_sources_are_weighted_on_their_own(spark):
+    rows = [(0, "word " * 200_000, "en", "large", 0), (1, "word " * 100, "en", "small", 0), (2, "word", "en", "tiny", 0)]
+    drawn = mixing.mixed_sample(spark.createDataFrame(rows * 30, SCHEMA).withColumn("doc_id", F.monotonically_increasing_id()))
+    chances = {r["source"]: r["probability"] for r in drawn.select("source", "probability").distinct().collect()}
+    assert chances["tiny"] == pytest.approx(1)
+    assert chances["small"] == pytest.approx(100 ** (mixing.TEMPER - 1))
+
+
 def test_fixity_audit_finds_each_damaged_record(spark, tmp_path):
     rng = random.Random(8)
     records = [rng.randbytes(rng.randrange(0, 9000)) for _ in range(300)]
