@@ -7,45 +7,83 @@ every other place its sentences are removed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from starline.llm.scratch import stored
 
 #: A span has at least so many sentences, and goes on until it has so many words.
 SPAN_SENTENCES, SPAN_WORDS = 2, 25
-#: Longer sentences are cut, so that text without full stops has spans too.
+#: Sentences also end after one word in so many, chosen by the word's own hash: a passage
+#: that starts amid a sentence is then cut alike wherever it stands.
+WORDS_PER_CUT = 8
+#: Sentences still longer are cut after so many words.
 SENTENCE_WORDS = 20
 _ROWS = 256
-#: A sentence with the space behind it: up to a closing mark, a line break or that many words.
-_SENTENCE = regex.compile(rf"\s*(?:[^\s]*[^\s.!?。！？][ \t]+){{0,{SENTENCE_WORDS - 1}}}+\S*\s*")
+#: Marks that end a sentence.
+_MARKS = ".!?。！？"
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 100_000, 40
+#: A word with the white space behind it.
+_WORD = re.compile(r"\s*\S+\s*|\s+")
 
 
-def sentences(text: str | None) -> list[str]:
-    """The text in pieces that make it up again: sentences with the white space after them."""
-    return [s for s in _SENTENCE.findall(text or "") if s]
+class _Words(dict[str, tuple[int, bool]]):
+    """(length, whether a sentence ends after it) of each word with its white space."""
 
+    def __missing__(self, found: str) -> tuple[int, bool]:
+        word = found.strip()
+        space = found[len(found.rstrip()) :]
+        ends = word[-1:] in _MARKS or bool(space.strip(" \t")) or xxh3_64_intdigest(word.encode("utf-8", "replace")) % WORDS_PER_CUT == 0
+        if len(found) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED_WORDS:
+                self.clear()
+            self[found] = 1, ends
+        return 1, ends
 
-def spans(pieces: list[str]) -> Iterator[tuple[int, int, bytes]]:
+
+_words = _Words()
+
+
+def sentences(text: str | None) -> list[tuple[str, int]]:
+    """The text in pieces that make it up again, each with its number of words.
+
+    Pieces are sentences, or parts of them, with the white space after them.
+    """
+    found = _WORD.findall(text or "")
+    pieces, start, length = [], 0, 0
+    for i, (size, ends) in enumerate(map(_words.__getitem__, found), 1):
+        length += size
+        if ends or length >= SENTENCE_WORDS:
+            pieces.append(("".join(found[start:i]), length))
+            start, length = i, 0
+    if start < len(found):
+        pieces.append(("".join(found[start:]), length))
+    return pieces
+
+
+def spans(pieces: list[tuple[str, int]]) -> Iterator[tuple[int, int, bytes]]:
     """(first sentence, sentence after the last, hash) of each span, without regard to white space.
 
     A span starts at every sentence and takes in as many as it needs to be long enough.
+    Where none of these ends, one reaches back as far as it needs, so that a repeated
+    passage is covered to its last sentence.
     """
-    words = [piece.split() for piece in pieces]
-    end, total = 0, 0
-    for first in range(len(words)):
-        while end < len(words) and (end - first < SPAN_SENTENCES or total < SPAN_WORDS):
-            total += len(words[end])
-            end += 1
-        if end - first < SPAN_SENTENCES or total < SPAN_WORDS:
-            return
-        yield first, end, xxh3_128_digest("\n".join(map(" ".join, words[first:end])).encode("utf-8", "replace"))
-        total -= len(words[first])
+    plain = [" ".join(piece.split()) for piece, _ in pieces]
+    first, total = 0, 0
+    for end, (_, length) in enumerate(pieces, 1):
+        total += length
+        starts = []
+        while end - first >= SPAN_SENTENCES and total >= SPAN_WORDS:
+            starts.append(first)
+            total -= pieces[first][1]
+            first += 1
+        for start in starts or ([first - 1] if first else []):
+            yield start, end, xxh3_128_digest(" ".join(plain[start:end]).encode("utf-8", "replace"))
 
 
 def document_spans(documents: DataFrame) -> DataFrame:
@@ -102,7 +140,7 @@ def _without(text: str | None, ranges) -> str | None:
     if text is None or ranges is None:
         return text
     gone = {i for r in ranges for i in range(r["first"], r["end"])}
-    return "".join(s for i, s in enumerate(sentences(text)) if i not in gone)
+    return "".join(s for i, (s, _) in enumerate(sentences(text)) if i not in gone)
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

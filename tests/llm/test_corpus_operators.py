@@ -140,6 +140,14 @@ def test_repeated_passages_stay_only_where_they_come_first(spark, odd):
     assert Counter(r["text"] for r in same.collect()) == Counter(r["text"] for r in odd.collect())
 
 
+def test_repeats_that_start_amid_a_sentence_are_found(spark):
+    rng = random.Random(10)
+    passages = [words(rng, 70) for _ in range(20)]
+    rows = [(20 * k + i, f"{words(rng, 11 + 3 * k)} {p} {words(rng, 30)}", "en", "web", 0) for k in range(2) for i, p in enumerate(passages)]
+    cleaned = sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, SCHEMA)).where("doc_id >= 20").collect()
+    assert sum(r["removed_chars"] > 35 * 6 for r in cleaned) >= 18
+
+
 def test_quality_rules_count_and_judge(spark, odd):
     assert quality_rules.text_counts("a b c a b c\nx #\nx #\n\n") == (10, 10, 2, 1, 6)
     rng = random.Random(6)
