@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,28 +29,38 @@ _ROWS = 256
 #: Marks that end a sentence.
 _MARKS = ".!?。！？"
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 100_000, 40
-#: A word with the white space behind it.
-_WORD = re.compile(r"\s*\S+\s*|\s+")
-
-
-class _Words(dict[str, tuple[int, bool]]):
+#: Characters of scripts that put no space between words (Thai to Burmese, Khmer, Chinese,
+#: Japanese), their marks above and below, and signs that join the next letter to the last.
+_UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u2e80-\u2fff\u3001-\u30ff\u31f0-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+_ATTACHED = "".join(c for c in map(chr, range(0x0E00, 0x3100)) if re.match(f"[{_UNSPACED}]", c) and category(c)[0] == "M")
+_JOINING = "\u1039\u17d2"
+#: A word, or a character of those scripts, with the white space behind it.
+_WORD = re.compile(rf"\s*(?:[{_UNSPACED}](?:[{_JOINING}]\S|[{_ATTACHED}])*|[^\s{_UNSPACED}]+)\s*|\s+")
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
+#: Such a character counts as so much of a word.
+CHARACTER_WORDS = 0.5
+
+
+class _Words(dict[str, tuple[float, bool]]):
     """(length, whether a sentence ends after it) of each word with its white space."""
 
-    def __missing__(self, found: str) -> tuple[int, bool]:
+    def __missing__(self, found: str) -> tuple[float, bool]:
         word = found.strip()
         space = found[len(found.rstrip()) :]
-        ends = word[-1:] in _MARKS or bool(space.strip(" \t")) or xxh3_64_intdigest(word.encode("utf-8", "replace")) % WORDS_PER_CUT == 0
+        size = CHARACTER_WORDS if _CHARACTER.match(word) else 1
+        chosen = xxh3_64_intdigest(word.encode("utf-8", "replace")) % int(WORDS_PER_CUT / size) == 0
+        ends = chosen or word[-1:] in _MARKS or bool(space.strip(" \t"))
         if len(found) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()
-            self[found] = 1, ends
-        return 1, ends
+            self[found] = size, ends
+        return size, ends
 
 
 _words = _Words()
 
 
-def sentences(text: str | None) -> list[tuple[str, int]]:
+def sentences(text: str | None) -> list[tuple[str, float]]:
     """The text in pieces that make it up again, each with its number of words.
 
     Pieces are sentences, or parts of them, with the white space after them.
@@ -66,7 +77,7 @@ def sentences(text: str | None) -> list[tuple[str, int]]:
     return pieces
 
 
-def spans(pieces: list[tuple[str, int]]) -> Iterator[tuple[int, int, bytes]]:
+def spans(pieces: list[tuple[str, float]]) -> Iterator[tuple[int, int, bytes]]:
     """(first sentence, sentence after the last, hash) of each span, without regard to white space.
 
     A span starts at every sentence and takes in as many as it needs to be long enough.

@@ -148,6 +148,20 @@ def test_repeats_that_start_amid_a_sentence_are_found(spark):
     assert sum(r["removed_chars"] > 35 * 6 for r in cleaned) >= 18
 
 
+def test_repeats_without_spaces_are_found(spark):
+    rng = random.Random(11)
+
+    def text(first: int, n: int) -> str:
+        return "".join("".join(chr(first + rng.randrange(40)) for _ in range(18)) + "。" for _ in range(n))
+
+    rows = []
+    for script, first in enumerate((0x4E00, 0x3042, 0x0E01)):
+        passage = text(first, 5)
+        rows += [(10 * script + i, text(first, 2) + passage + text(first, 2), "", "web", 0) for i in range(2)]
+    cleaned = sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["removed_chars"] for r in cleaned} == {0: 0, 1: 95, 10: 0, 11: 95, 20: 0, 21: 95}
+
+
 def test_quality_rules_count_and_judge(spark, odd):
     assert quality_rules.text_counts("a b c a b c\nx #\nx #\n\n") == (10, 10, 2, 1, 6)
     rng = random.Random(6)
