@@ -12,8 +12,24 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Lines that name an owner rather than state terms.
-OWNER_LINES = r"(?m)^[^\p{L}\n(©]*(?:(?:copyright|\(c\)|©)(?=[^\n]*(?:\d{4}|\(c\)|©|<|\[))[^\n]*|all rights reserved\.?[^\p{L}\n]*)$"
+#: Words of titles, which come in many forms: "MIT License", "The MIT License (MIT)", or none.
+TITLE_WORDS = (
+    r"the|mit|expat|x11|isc|zlib|libpng|bsd|0bsd|freebsd|zero|two|three|clause|new|simplified|revised|modified|license|"
+    r"gnu|general|lesser|library|free|documentation|public|apache|mozilla|version|january|february|june|november|"
+    r"https?|www|org|licenses|v?\d+"
+)
+#: First words of the terms, behind title and owners; the last ones stand in Apache's notice.
+FIRST_WORDS = (
+    "permission is hereby granted free of charge|permission to use copy modify|redistribution and use in source and binary|"
+    "this software is provided as is without|everyone is permitted to copy|terms and conditions for use reproduction|"
+    "definitions 1 |licensed under the apache license"
+)
+#: Owners before the terms, each of up to 200 characters; © stands for the word "copyright".
+OWNERS = rf"(?:©(?:(?!{FIRST_WORDS})[^©]){{0,200}}+)++(?={FIRST_WORDS})"
+TITLE = rf"^(?:(?:{TITLE_WORDS}) )++(?={FIRST_WORDS})"
+TITLE_AND_OWNERS = rf"^(?:(?:{TITLE_WORDS}) )*+{OWNERS}"
+#: Licences are also given without the advice behind this line.
+LAST_LINE = "end of terms and conditions"
 #: Spellings that mean the same in licences: as found, as compared.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -31,11 +47,17 @@ SPELLINGS = {
 
 
 def canonical_text(text: Column | str) -> Column:
-    """A text column in lower case, without owner lines and punctuation, in one spelling."""
-    plain = F.regexp_replace(F.lower(text), OWNER_LINES, " ")
+    """A text column in lower case and one spelling, without title, owners and punctuation.
+
+    Line breaks make no difference: title and owners end where the terms start.
+    """
+    plain = F.regexp_replace(F.lower(text), r"©|\(c\)", " copyright ")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for found, compared in SPELLINGS.items():
         plain = F.replace(plain, F.lit(found), F.lit(compared))
+    plain = F.regexp_replace(plain, r"(?:\bcopyright )+", "©")
+    for head in (TITLE_AND_OWNERS, TITLE, OWNERS):
+        plain = F.regexp_replace(plain, head, "")
     return plain
 
 
@@ -53,7 +75,10 @@ def licences_of_texts(documents: DataFrame, known: DataFrame) -> DataFrame:
     and texts without letters or digits have no digest and no licence.
     """
     canonical = F.nullif(canonical_text("text"), F.lit(""))
-    digests = known.select(F.sha2(canonical, 256).alias("digest"), "licence").where("digest is not null")
+    forms = F.array(canonical, F.concat(F.substring_index(canonical, LAST_LINE, 1), F.lit(LAST_LINE)))
+    forms = F.when(F.contains(canonical, F.lit(LAST_LINE)), forms).otherwise(F.array(canonical))
+    digests = known.select(F.explode(forms).alias("form"), "licence").where("form is not null")
+    digests = digests.select(F.sha2("form", 256).alias("digest"), "licence")
     digests = digests.groupBy("digest").agg(F.min("licence").alias("licence"))
     scanned = documents.select("doc_id", F.sha2(canonical, 256).alias("digest"))
     return scanned.join(digests, "digest", "left").select("doc_id", "digest", "licence")

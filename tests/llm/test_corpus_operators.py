@@ -249,6 +249,20 @@ def test_licences_are_known_in_other_dress(spark, odd):
     assert licences.licences_of_texts(odd, known).where("licence is null").count() == odd.count()
 
 
+def test_whole_licences_are_known_by_any_title(spark):
+    known = licences.known_licences(spark)
+    texts = {r["licence"]: r["text"] for r in known.collect()}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    mit = texts["MIT"].removeprefix("MIT License")
+    apache = texts["Apache-2.0"]
+    rows = [
+        ("MIT", "The MIT License (MIT)" + mit), ("MIT", mit), ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Some Body")), *texts.items(),
+    ]
+    found = licences.licences_of_texts(spark.createDataFrame(list(enumerate(t for _, t in rows)), "doc_id long, text string"), known)
+    assert {r["doc_id"]: r["licence"] for r in found.collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     steps = (
