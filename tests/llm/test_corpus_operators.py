@@ -263,6 +263,18 @@ def test_whole_licences_are_known_by_any_title(spark):
     assert {r["doc_id"]: r["licence"] for r in found.collect()} == {i: name for i, (name, _) in enumerate(rows)}
 
 
+def test_licences_are_known_without_line_breaks(spark):
+    known = licences.known_licences(spark)
+    rows = []
+    for r in known.collect():
+        owned = r["text"].replace("<year> <copyright holders>", "2020 Some Body\nand Others").replace("<year> <owner>", "2020 Some Body")
+        rows += [(r["licence"], " ".join(owned.split())), (r["licence"], owned)]
+    rows += [("MIT", " ".join(t.removeprefix("MIT License").split())) for name, t in rows if name == "MIT"]
+    rows += [(None, "Copyright 2020 Some Body"), (None, "All about this tool. " + rows[0][1])]
+    found = licences.licences_of_texts(spark.createDataFrame(list(enumerate(t for _, t in rows)), "doc_id long, text string"), known)
+    assert {r["doc_id"]: r["licence"] for r in found.collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     steps = (
