@@ -30,8 +30,8 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 MEASURES = {
     "symbols_per_word": ("n_symbols", 0.1),
     "word_length": ("word_chars", 1.0),
-    "dup_lines_per_word": ("n_dup_lines", 0.02),
-    "repeated_share": ("n_repeat_words", 0.15),
+    "dup_lines_per_word": ("n_dup_lines", 0.01),
+    "repeated_share": ("n_repeat_words", 0.1),
 }
 #: Cutoffs lie this many spreads (distance between the quartiles) beyond the quartiles.
 FENCE_WIDTH = 3.0

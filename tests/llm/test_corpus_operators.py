@@ -173,6 +173,15 @@ def test_quality_rules_count_and_judge(spark, odd):
     assert not any(r["kept"] for r in quality_rules.judge_documents(odd).collect())
 
 
+def test_repeated_words_are_judged_by_peers(spark):
+    rng = random.Random(12)
+    again = words(rng, 10)
+    rows = [(i, words(rng, 100), "en", "web", 0) for i in range(60)]
+    rows += [(100, f"{words(rng, 30)} {again} {words(rng, 30)} {again} {again} {again}", "en", "web", 0)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, SCHEMA)).where("not kept").collect()
+    assert [(r["doc_id"], r["base_failed"]) for r in judged] == [(100, False)]
+
+
 def test_classifier_grades_held_out_texts(spark, odd):
     rng = random.Random(7)
     texts, grades = [], []
