@@ -18,13 +18,12 @@ import hashlib
 import json
 import os
 from array import array
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,34 +34,36 @@ from starline.llm.bpe import WORDS, byte_characters
 from starline.llm.scratch import stored
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: A block ends after the document with which it has so many distinct windows per document.
-BLOCK_WINDOWS = 1 << 19
+#: A block ends with the part of a batch in which it has so many distinct windows per document.
+BLOCK_WINDOWS = 1 << 17
 #: Windows that one Python worker remembers before it starts afresh with the next block.
-REMEMBERED_WINDOWS = 1 << 19
+REMEMBERED_WINDOWS = 1 << 17
 _SPACE = "▁"
 
 #: Distinct windows of whole documents whose links are counted at once.
 _AT_ONCE = 1 << 17
 
-BLOCK_COLUMNS = (
-    "block long, documents binary, windows binary, sizes binary, links binary, pairs array<long>, holders array<long>"
-)
+#: What a block's compressed columns hold: a record per document, the number of each distinct
+#: window of each document (as the difference to the one before) and how often it occurs there,
+#: each window's number of links, and the place of every link's pair in the block's list.
+PACKED = {
+    "documents": np.dtype([
+        ("doc_id", "<i8"), ("no_id", "?"), ("n_a", "<i4"), ("n_b", "<i4"), ("n_groups", "<i4"), ("n_links", "<i8"),
+        ("groups_sha256", "S64"), ("windows", "<i4"),
+    ]),
+    "windows": np.dtype("<i4"),
+    "times": np.dtype("<i4"),
+    "sizes": np.dtype("<i4"),
+    "links": np.dtype("<i4"),
+}
+BLOCK_COLUMNS = f"block long, {', '.join(f'{name} binary' for name in PACKED)}, pairs array<long>, holders array<long>"
 DOCUMENT_COLUMNS = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 )
 _SCHEMA = pa.schema({
-    "block": pa.int64(), "documents": pa.binary(), "windows": pa.binary(), "sizes": pa.binary(), "links": pa.binary(),
-    "pairs": pa.list_(pa.int64()), "holders": pa.list_(pa.int64()),
+    "block": pa.int64(), **dict.fromkeys(PACKED, pa.binary()), "pairs": pa.list_(pa.int64()), "holders": pa.list_(pa.int64()),
 })
-#: What a block's binary columns hold: a record per document, per distinct window of each
-#: document, and per link of each of the block's windows; `sizes` has the links per window.
-_DOCUMENT = np.dtype([
-    ("doc_id", "<i8"), ("no_id", "?"), ("n_a", "<i4"), ("n_b", "<i4"), ("n_groups", "<i4"), ("n_links", "<i8"),
-    ("groups_sha256", "S64"), ("windows", "<i4"),
-])
 _WINDOW = np.dtype([("number", "<i4"), ("times", "<i4")])
-_LINK = np.dtype([("pair", "<i4"), ("times", "<i8")])
-
 
 def byte_encoding(vocabulary: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     """Encoder for a byte-level BPE vocabulary given as its JSON text, and each id's bytes.
@@ -94,61 +95,82 @@ def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
     ]
 
 
-def aligned_groups(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The runs of A and B ids between common ends, given the byte at which each token ends."""
-    i = j = first_a = first_b = 0
-    while i < len(a) and j < len(b):
-        if a_ends[i] == b_ends[j]:
-            i, j = i + 1, j + 1
-            yield a[first_a:i], b[first_b:j]
-            first_a, first_b = i, j
-        elif a_ends[i] < b_ends[j]:
-            i += 1
-        else:
-            j += 1
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of each run, in a row."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-class Windows(dict[tuple[bytes, bytes], int]):
+class Windows(dict[bytes, int]):
     """Alignments of windows, numbered in the order in which they were first met.
 
-    A key is the window's packed A ids and B ids.
+    A key is the window's A ids, a mark and its B ids, packed. New windows get a number at
+    once and are aligned together by `align_new`.
     """
 
+    MARK = b"\xff" * 4
+
     def __init__(self, a_bytes: list[bytes], b_bytes: list[bytes]):
         super().__init__()
-        self._a_bytes, self._b_bytes = a_bytes, b_bytes
+        self._bytes = a_bytes, b_bytes
+        self._sizes = [np.array([*map(len, t)]) for t in self._bytes]
+        # Each id as text with what may follow it: the next id, the B ids, or the next group.
+        most = max(map(len, self._bytes))
+        self._names = [f"{i}{mark}" for i in range(most) for mark in ",|;"]
         self.forget()
 
     def forget(self) -> None:
         self.clear()
+        self._new: list[bytes] = []
         #: Each window's bytes (None where A and B differ) and groups as text.
         self.texts: list[bytes | None] = []
         self.groups: list[str] = []
-        self.n_groups, self.n_links = array("q"), array("q")
+        self.n_groups = array("q")
         #: Links of all windows in a row, and where each window's begin.
-        self.pairs, self.times, self.starts = array("q"), array("q"), array("q", [0])
-
-    def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(k, "<i4").tolist() for k in key)
-        a_parts, b_parts = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        whole = b"".join(a_parts)
-        found = [*aligned_groups(a, b, [*accumulate(map(len, a_parts))], [*accumulate(map(len, b_parts))])]
-        links: Counter[int] = Counter()
-        for in_a, in_b in found:
-            b_times = Counter(in_b).items()
-            for i, n in Counter(in_a).items():
-                for j, m in b_times:
-                    links[i << 32 | j] += n * m
-        self.texts.append(whole if whole == b"".join(b_parts) else None)
-        self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in found))
-        self.n_groups.append(len(found))
-        self.n_links.append(links.total())
-        self.pairs.extend(links.keys())
-        self.times.extend(links.values())
-        self.starts.append(len(self.pairs))
+        self.pairs, self.starts = array("q"), array("q", [0])
+
+    def __missing__(self, key: bytes) -> int:
+        self._new.append(key)
         self[key] = number = len(self)
         return number
 
+    def align_new(self) -> None:
+        """Split the new windows at the common ends of their tokens into groups, and link these."""
+        if not self._new:
+            return
+        ids = np.frombuffer(b"".join(k + self.MARK for k in self._new), "<i4")
+        self._new = []
+        is_mark = ids == -1
+        ends, behind_mark = np.flatnonzero(is_mark)[1::2], np.cumsum(is_mark) % 2 == 1
+        in_a, in_b = ~behind_mark & ~is_mark, behind_mark & ~is_mark
+        a, b = ids[in_a], ids[in_b]
+        # How many A and B tokens there are up to the end of each window.
+        a_until, b_until = np.cumsum(in_a)[ends], np.cumsum(in_b)[ends]
+        a_ends, b_ends = (np.cumsum(size[i]) for size, i in zip(self._sizes, (a, b), strict=True))
+        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
+        a_size, b_size = (np.bincount(g, minlength=len(ends)) for g in (a_group, b_group))
+        b_first = np.cumsum(b_size) - b_size
+
+        partners = b_size[a_group]
+        linked = _runs(b_first[a_group], partners)
+        self.pairs.frombytes((np.repeat(a.astype("<i8"), partners) << 32 | b[linked]).tobytes())
+        self.starts.frombytes((np.cumsum(partners)[a_until - 1] + self.starts[-1]).astype("<i8").tobytes())
+        self.n_groups.frombytes(np.diff(a_group[a_until - 1], prepend=-1).astype("<i8").tobytes())
+
+        # Ids as text: of each group the A ids, then the B ids.
+        names = np.empty(len(a) + len(b), np.int64)
+        last_a, last_b = (np.diff(g, append=-1) != 0 for g in (a_group, b_group))
+        names[np.arange(len(a)) + b_first[a_group]] = a * 3 + last_a
+        names[np.arange(len(b)) + np.cumsum(a_size)[b_group]] = b * 3 + 2 * last_b
+        named = [*map(self._names.__getitem__, names.tolist())]
+        texts = [b"".join(map(t.__getitem__, i.tolist())) for t, i in zip(self._bytes, (a, b), strict=True)]
+        first = start = 0
+        for until, end in zip((a_until + b_until).tolist(), a_ends[a_until - 1].tolist(), strict=True):
+            self.groups.append("".join(named[first:until]))
+            text = texts[0][start:end]
+            self.texts.append(text if text == texts[1][start:end] else None)
+            first, start = until, end
+
 
 class Aligner:
     """Encodes texts by both vocabularies and aligns the tokens."""
@@ -158,36 +180,54 @@ class Aligner:
         self._encode_a = encoding.encode_ordinary
         pieces = SentencePieceProcessor(model_proto=model)
         self._encode_b = pieces.encode
-        b_bytes = piece_bytes(pieces)
-        self._a_sizes, self._b_sizes = (np.array([*map(len, t)]) for t in (a_bytes, b_bytes))
-        self._a_spaced, self._b_spaced = (np.array([t[:1] == b" " for t in tokens]) for tokens in (a_bytes, b_bytes))
-        self.windows = Windows(a_bytes, b_bytes)
-
-    def align(self, text: str | None) -> tuple[int, int, list[int]]:
-        """Number of A and of B tokens and the text's windows; (0, 0, []) if they don't make up the text."""
-        if not text:
-            return 0, 0, []
-        a, b = np.array(self._encode_a(" " + text), "<i4"), np.array(self._encode_b(text), "<i4")
-        a_starts, b_starts = (np.cumsum(s) - s for s in (self._a_sizes[a], self._b_sizes[b]))
-        # Common ends before tokens that start with a space. The text begins with one.
-        a_spaces, b_spaces = np.flatnonzero(self._a_spaced[a]), np.flatnonzero(self._b_spaced[b])
-        _, a_cuts, b_cuts = np.intersect1d(a_starts[a_spaces], b_starts[b_spaces], assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = (a_spaces[a_cuts] * 4).tolist(), (b_spaces[b_cuts] * 4).tolist()
-        if not a_cuts or a_cuts[0] or b_cuts[0]:
-            return 0, 0, []
-        a_ids, b_ids, number = a.tobytes(), b.tobytes(), self.windows
-        found = [
-            number[a_ids[i:j], b_ids[k:m]]
-            for i, j, k, m in zip(a_cuts, [*a_cuts[1:], len(a_ids)], b_cuts, [*b_cuts[1:], len(b_ids)], strict=True)
-        ]
-        parts = [*map(self.windows.texts.__getitem__, found)]
-        if None in parts or b"".join(parts) != b" " + text.encode("utf-8", "replace"):
-            return 0, 0, []
-        return len(a), len(b), found
+        tokens = a_bytes, piece_bytes(pieces)
+        self._sizes = [np.array([*map(len, t)]) for t in tokens]
+        self._spaced = [np.array([t[:1] == b" " for t in side]) for side in tokens]
+        self.windows = Windows(*tokens)
+
+    def align(self, texts: list[str | None]) -> list[tuple[int, int, list[int]]]:
+        """Per text the number of A and of B tokens and its windows; (0, 0, []) if they don't make it up."""
+        result: list[tuple[int, int, list[int]]] = [(0, 0, [])] * len(texts)
+        encoded = []
+        for at, text in enumerate(texts):
+            if text:
+                ids = np.array(self._encode_a(" " + text), "<i4"), np.array(self._encode_b(text), "<i4")
+                if self._sizes[0][ids[0]].sum() == self._sizes[1][ids[1]].sum():
+                    encoded.append((at, *ids))
+        if not encoded:
+            return result
+        # All texts in a row: each begins at an end that both sides share.
+        spaces, starts, packed, firsts = [], [], [], []
+        for side in (0, 1):
+            parts = [e[side + 1] for e in encoded]
+            ids, sizes = np.concatenate(parts), np.array([*map(len, parts)])
+            ends = np.cumsum(self._sizes[side][ids])
+            spaced = self._spaced[side][ids]
+            firsts.append(np.cumsum(sizes) - sizes)
+            spaced[firsts[side]] = True
+            spaces.append(np.flatnonzero(spaced))
+            starts.append((ends - self._sizes[side][ids])[spaces[side]])
+            packed.append(ids.tobytes())
+        # Common ends before tokens that start with a space.
+        _, *found = np.intersect1d(*starts, assume_unique=True, return_indices=True)
+        cuts = [s[f] for s, f in zip(spaces, found, strict=True)]
+        (i, j), (k, m) = (((c * 4).tolist(), [*(c[1:] * 4).tolist(), len(p)]) for c, p in zip(cuts, packed, strict=True))
+        a, b, mark = *packed, self.windows.MARK
+        keys = [a[i:j] + mark + b[k:m] for i, j, k, m in zip(i, j, k, m, strict=True)]
+        numbers = [*map(self.windows.__getitem__, keys)]
+        self.windows.align_new()
+
+        borders = [*np.searchsorted(cuts[0], firsts[0]).tolist(), len(numbers)]
+        for (at, a_ids, b_ids), first, until in zip(encoded, borders, borders[1:], strict=False):
+            own = numbers[first:until]
+            parts = [*map(self.windows.texts.__getitem__, own)]
+            if None not in parts and b"".join(parts) == b" " + texts[at].encode("utf-8", "replace"):
+                result[at] = len(a_ids), len(b_ids), own
+        return result
 
     def groups(self, found: list[int]) -> str:
         """The aligned groups of a text's windows, as `a1,a2|b1;a3|b2,b3`."""
-        return ";".join(map(self.windows.groups.__getitem__, found))
+        return "".join(map(self.windows.groups.__getitem__, found))[:-1]
 
 
 _loaded: dict[int, Aligner] = {}
@@ -220,7 +260,8 @@ def align_documents(documents: DataFrame, vocabularies: Broadcast) -> DataFrame:
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _aligner(vocabularies)
         for texts in small_parts(batches):
-            yield pa.array([aligner.groups(aligner.align(t.as_py())[2]) for t in texts], pa.string())
+            found = aligner.align(texts.to_pylist())
+            yield pa.array([aligner.groups(windows) for _, _, windows in found], pa.string())
             if len(aligner.windows) > REMEMBERED_WINDOWS:
                 aligner.windows.forget()
 
@@ -234,11 +275,6 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The places start, start + 1, ... of each run, in a row."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
 class _Block:
     """Aligned documents of one task, with the windows and pairs that they share."""
 
@@ -248,21 +284,24 @@ class _Block:
         self._windows: list[np.ndarray] = []
         self.size = 0
 
-    def add(self, doc_id: int | None, text: str | None) -> None:
-        n_a, n_b, found = self._aligner.align(text)
-        digest = hashlib.sha256(self._aligner.groups(found).encode()).hexdigest() if found else ""
-        number, times = np.unique(np.array(found, "<i4"), return_counts=True)
+    def add(self, doc_ids: list[int | None], texts: list[str | None]) -> None:
         known = self._aligner.windows
-        n_groups, n_links = (int((np.frombuffer(n, "<i8")[number] * times).sum()) if found else 0 for n in (known.n_groups, known.n_links))
-        self._documents.append((doc_id or 0, doc_id is None, n_a, n_b, n_groups, n_links, digest, len(number)))
-        self._windows.append(np.rec.fromarrays([number, times], dtype=_WINDOW))
-        self.size += len(number) + 1
+        for doc_id, (n_a, n_b, found) in zip(doc_ids, self._aligner.align(texts), strict=True):
+            digest = hashlib.sha256(self._aligner.groups(found).encode()).hexdigest() if found else ""
+            number, times = np.unique(np.array(found, "<i4"), return_counts=True)
+            starts = np.frombuffer(known.starts, "<i8")
+            n_links = int(((starts[number + 1] - starts[number]) * times).sum())
+            n_groups = int((np.frombuffer(known.n_groups, "<i8")[number] * times).sum()) if found else 0
+            del starts  # An array can't grow while it is viewed.
+            self._documents.append((doc_id or 0, doc_id is None, n_a, n_b, n_groups, n_links, digest, len(number)))
+            self._windows.append(np.rec.fromarrays([number, times], dtype=_WINDOW))
+            self.size += len(number) + 1
 
     def row(self, block: int) -> dict:
         """The block as a row of BLOCK_COLUMNS; `holders` counts the documents that link each pair."""
-        documents, windows = np.array(self._documents, _DOCUMENT), np.concatenate(self._windows)
+        documents, windows = np.array(self._documents, PACKED["documents"]), np.concatenate(self._windows)
         known = self._aligner.windows
-        starts, pairs, times = (np.frombuffer(x, "<i8") for x in (known.starts, known.pairs, known.times))
+        starts, pairs = np.frombuffer(known.starts, "<i8"), np.frombuffer(known.pairs or array("q", [0]), "<i8")
         used, windows["number"] = np.unique(windows["number"], return_inverse=True)
         sizes = starts[used + 1] - starts[used]
         places = _runs(starts[used], sizes)
@@ -278,9 +317,12 @@ class _Block:
             linked = np.repeat(owner, sizes[sub]) << 32 | pair[_runs(firsts[sub], sizes[sub])]
             holders += np.bincount(np.unique(linked) & 0xFFFFFFFF, minlength=len(distinct))
             at = until
-        links = np.rec.fromarrays([pair, times[places]], dtype=_LINK)
-        binary = {"documents": documents, "windows": windows, "sizes": sizes.astype("<i4"), "links": links}
-        return {"block": block, "pairs": distinct, "holders": holders} | {k: v.tobytes() for k, v in binary.items()}
+        # A document's windows are in ascending order, so their differences are small.
+        numbers = np.diff(windows["number"], prepend=0)
+        found = {"documents": documents, "windows": numbers, "times": windows["times"], "sizes": sizes, "links": pair}
+        pack = zstandard.ZstdCompressor().compress
+        packed = {name: pack(values.astype(PACKED[name]).tobytes()) for name, values in found.items()}
+        return {"block": block, "pairs": distinct, "holders": holders} | packed
 
 
 def _blocks(documents: DataFrame, vocabularies: Broadcast) -> DataFrame:
@@ -290,8 +332,8 @@ def _blocks(documents: DataFrame, vocabularies: Broadcast) -> DataFrame:
         aligner = _aligner(vocabularies)
         number, block = TaskContext.get().partitionId() << 32, _Block(aligner)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                block.add(doc_id.as_py(), text.as_py())
+            for part in small_parts([batch]):
+                block.add(part["doc_id"].to_pylist(), part["text"].to_pylist())
                 if block.size >= BLOCK_WINDOWS:
                     yield pa.RecordBatch.from_pylist([block.row(number)], _SCHEMA)
                     number, block = number + 1, _Block(aligner)
@@ -361,20 +403,20 @@ def alignment_counts(documents: DataFrame, vocabularies: Broadcast) -> DataFrame
                 part = {name: batch[name][row] for name in batch.schema.names}
                 yield _document_rows(part)
 
-    joined = blocks.select("block", "documents", "windows", "sizes", "links").join(found, "block", "left")
+    joined = blocks.select("block", *PACKED).join(found, "block", "left")
     return joined.drop("block").mapInArrow(totals, DOCUMENT_COLUMNS)
 
 
 def _document_rows(block: dict[str, pa.Scalar]) -> pa.RecordBatch:
     """The rows of one block's documents."""
-    kinds = {"documents": _DOCUMENT, "windows": _WINDOW, "sizes": np.dtype("<i4"), "links": _LINK}
-    documents, windows, sizes, links = (np.frombuffer(block[k].as_buffer(), kind) for k, kind in kinds.items())
+    unpack = zstandard.ZstdDecompressor().decompress
+    documents, windows, times, sizes, links = (np.frombuffer(unpack(block[k].as_py()), kind) for k, kind in PACKED.items())
     columns = {name: documents[name] for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links")}
     for name, per_pair in (("n_best", "best"), ("count_sum", "counts")):
         values = block[per_pair].values
         values = values.cast(pa.int64()).to_numpy() if values is not None else np.zeros(0, np.int64)
-        per_window = _sums(values[links["pair"]] * links["times"], sizes)
-        columns[name] = _sums(per_window[windows["number"]] * windows["times"], documents["windows"])
+        per_window = _sums(values[links], sizes)
+        columns[name] = _sums(per_window[np.cumsum(windows)] * times, documents["windows"])
     arrays = {name: pa.array(values.astype(np.int64), pa.int64()) for name, values in columns.items()}
     arrays["doc_id"] = pa.array(columns["doc_id"], pa.int64(), mask=documents["no_id"])
     arrays["groups_sha256"] = pa.array(documents["groups_sha256"].astype(str))
