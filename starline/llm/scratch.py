@@ -3,16 +3,29 @@
 A multi-step operator stores what later steps read again: the work is done once, and
 after an executor is lost only tables that are still there are read. The folder is the
 one the session names in `spark.checkpoint.dir`; where that is unset, a folder beside
-the session's warehouse. Stored tables are removed when the application ends.
+the session's warehouse. Stored tables are removed when the application ends, large ones
+by `discard` as soon as nothing reads them any more.
 """
 
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def unused_name(documents: DataFrame, name: str) -> str:
+    """`name`, made longer until the documents have no such column."""
+    taken = {c.lower() for c in documents.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder path under the shared scratch folder, removed when the application ends."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -30,4 +43,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = shared_folder(spark, name)
     df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
+    _folders[rows] = path
+    return rows
+
+
+def discard(rows: DataFrame) -> None:
+    """Remove the files of what `stored` returned; whatever was to be made of them must be stored by now."""
+    path = rows.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(rows))
+    path.getFileSystem(rows.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,22 +1,26 @@
 """Removal of passages that a corpus repeats, by sliding spans of consecutive sentences.
 
-Every span of a few sentences is hashed, and equal spans are found by one aggregation
-over the whole corpus. The first place of a span, by doc_id and position, keeps it; at
-every other place its sentences are removed.
+Every span of a few sentences is hashed, and equal spans meet in one shuffle of the whole
+corpus' hashes. The first place of a span, by doc_id and position, keeps it; at every
+other place its sentences are removed. Spans that a large share of the documents has (a
+notice on every page) are found beforehand and settled without the shuffle.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from unicodedata import category
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
-from starline.llm.scratch import stored
+from starline.llm.batches import small_parts
+from starline.llm.frequent import frequent_values
+from starline.llm.scratch import discard, stored, unused_name
 
 #: A span has at least so many sentences, and goes on until it has so many words.
 SPAN_SENTENCES, SPAN_WORDS = 2, 25
@@ -25,7 +29,6 @@ SPAN_SENTENCES, SPAN_WORDS = 2, 25
 WORDS_PER_CUT = 8
 #: Sentences still longer are cut after so many words.
 SENTENCE_WORDS = 20
-_ROWS = 256
 #: Marks that end a sentence.
 _MARKS = ".!?。！？"
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 100_000, 40
@@ -77,7 +80,7 @@ def sentences(text: str | None) -> list[tuple[str, float]]:
     return pieces
 
 
-def spans(pieces: list[tuple[str, float]]) -> Iterator[tuple[int, int, bytes]]:
+def spans(pieces: list[tuple[str, float]]) -> Iterator[tuple[int, int, int]]:
     """(first sentence, sentence after the last, hash) of each span, without regard to white space.
 
     A span starts at every sentence and takes in as many as it needs to be long enough.
@@ -94,64 +97,104 @@ def spans(pieces: list[tuple[str, float]]) -> Iterator[tuple[int, int, bytes]]:
             total -= pieces[first][1]
             first += 1
         for start in starts or ([first - 1] if first else []):
-            yield start, end, xxh3_128_digest(" ".join(plain[start:end]).encode("utf-8", "replace"))
+            yield start, end, xxh3_128_intdigest(" ".join(plain[start:end]).encode("utf-8", "replace"))
+
+
+def _signed(value: int, bits: int) -> int:
+    value &= (1 << bits) - 1
+    return value - (1 << bits) if value >> (bits - 1) else value
+
+
+def text_spans(text: str | None) -> tuple[list[int], list[int], list[int], list[int]]:
+    """A text's different spans, in three lists, and the places of those that it repeats itself.
+
+    A span has a hash of 64 bits and one of 32, and the place where it first stands: the
+    characters before its start and up to its end, packed into one number.
+    """
+    pieces = sentences(text)
+    ends = [0, *accumulate(len(piece) for piece, _ in pieces)]
+    first: dict[int, int] = {}
+    again = []
+    for start, end, span in spans(pieces):
+        place = ends[start] << 32 | ends[end]
+        if first.setdefault(span, place) != place:
+            again.append(place)
+    return [_signed(s, 64) for s in first], [_signed(s >> 64, 32) for s in first], [*first.values()], again
 
 
 def document_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, first, end, span) of every span of every document."""
+    """(doc_id, text_hash, spans, checks, places, again) per document row, as `text_spans` gives them."""
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS):
-                part = batch[start : start + _ROWS]
-                found = [(row, *s) for row, t in enumerate(part["text"]) for s in spans(sentences(t.as_py()))]
-                rows, first, end, span = zip(*found, strict=True) if found else ((), (), (), ())
-                keys = part.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int64()))
-                places = [pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(span, pa.binary())]
-                yield pa.RecordBatch.from_arrays([*keys.columns, *places], ["doc_id", "text_hash", "first", "end", "span"])
-
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        for part in small_parts(batches):
+            found = zip(*map(text_spans, part["text"].to_pylist()), strict=True)
+            lists = [pa.array(f, pa.list_(kind)) for f, kind in zip(found, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], *lists], names)
+
+    kinds = pa.int64(), pa.int32(), pa.int64(), pa.int64()
+    names = ["doc_id", "text_hash", "spans", "checks", "places", "again"]
+    rows = documents.select("doc_id", F.hash("text").alias("text_hash"), "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(of_texts, f"doc_id {id_type}, text_hash long, first int, end int, span binary")
+    lists = "spans array<long>, checks array<int>, places array<long>, again array<long>"
+    return rows.mapInArrow(of_texts, f"doc_id {id_type}, text_hash int, {lists}")
+
+
+def repeated_places(found: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, place) of all spans that stand in an earlier document, given `document_spans`."""
+    each = found.select("doc_id", "text_hash", F.explode(F.arrays_zip("spans", "checks", "places")).alias("s")).select(
+        "doc_id", "text_hash", F.col("s.spans").alias("span"), F.col("s.checks").alias("check"), F.col("s.places").alias("place")
+    )
+    document = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    frequent = F.broadcast(frequent_values(each, "span"))
+    # As many rows as there are frequent values, however many documents have them.
+    firsts = each.join(frequent, "span", "left_semi").groupBy("span", "check").agg(F.min(document).alias("first"))
+    here = each.join(F.broadcast(stored(firsts, "frequent-spans")), ["span", "check"]).where(document != F.col("first"))
+    in_order = Window.partitionBy("span", "check").orderBy(F.col("doc_id").asc_nulls_last(), "text_hash")
+    others = each.join(frequent, "span", "left_anti").withColumn("nth", F.rank().over(in_order)).where("nth > 1")
+    columns = "doc_id", "text_hash", "place"
+    return here.select(*columns).unionByName(others.select(*columns))
+
+
+def without_places(text: str, places: list[int]) -> str:
+    """The text without the characters at these places, which may overlap."""
+    kept, at = [], 0
+    for place in sorted(places):
+        start, end = place >> 32, place & 0xFFFFFFFF
+        if start > at:
+            kept.append(text[at:start])
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
 
 
 def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     """The documents with repeated passages removed from `text`, plus the long `removed_chars`.
 
     A sentence goes if a span that holds it occurs earlier: in a document with a smaller
-    doc_id, or further up in the same text. All rows and other columns stay; a text made
-    up of repeats becomes empty; NULL texts stay NULL. Rows equal in doc_id and text are
-    one document and change alike; those without doc_id come after all others.
+    doc_id, or further up in the same text. All rows and other columns stay, but for one
+    named removed_chars, which is replaced; a text made up of repeats becomes empty; NULL
+    texts stay NULL. Rows equal in doc_id and text are one document and change alike; those
+    without doc_id come after all others. An empty table gives an empty result.
     """
-    every = stored(document_spans(documents), "spans")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "first")
-    repeated = every.groupBy("span").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1")
-    repeated = stored(repeated.select("span", "kept"), "repeated-spans")
-    later = every.join(repeated, "span").where(~place.eqNullSafe(F.col("kept")))
-    covered = stored(
-        later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "end")).alias("covered")), "covered"
-    ).withColumnsRenamed({"doc_id": "covered_id", "text_hash": "covered_hash"})
+    found = stored(document_spans(documents), "spans")
+    own = found.select("doc_id", "text_hash", F.explode("again").alias("place"))
+    places = repeated_places(found).unionByName(own).groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
+    covered = stored(places, "covered").alias("covered")
+    discard(found)
 
     @F.arrow_udf("string")
-    def without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        return pa.array([_without(t.as_py(), r.as_py()) for t, r in zip(texts, ranges, strict=True)], pa.string())
-
-    text = F.col("documents.text")
-    same = F.col("documents.doc_id").eqNullSafe(F.col("covered_id")) & (F.xxhash64(text) == F.col("covered_hash"))
-    joined = documents.alias("documents").join(covered.alias("found"), same, "left")
-    cleaned = joined.select(
-        "documents.*", F.when(F.col("found.covered").isNotNull(), without(text, "found.covered")).otherwise(text).alias("_kept_text")
-    )
-    removed = (F.char_length("text") - F.char_length("_kept_text")).cast("long")
-    others = [F.col("_kept_text").alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "removed_chars"]
-    return cleaned.select(*others, F.coalesce(removed, F.lit(0)).alias("removed_chars"))
-
-
-def _without(text: str | None, ranges) -> str | None:
-    if text is None or ranges is None:
-        return text
-    gone = {i for r in ranges for i in range(r["first"], r["end"])}
-    return "".join(s for i, (s, _) in enumerate(sentences(text)) if i not in gone)
+    def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, ranges in batches:
+            for rows in small_parts([pa.StructArray.from_arrays([texts, ranges], ["text", "places"])]):
+                pairs = zip(rows.field("text").to_pylist(), rows.field("places").to_pylist(), strict=True)
+                yield pa.array([without_places(t, p) if t and p else t for t, p in pairs], pa.string())
+
+    text, kept = F.col("documents.text"), unused_name(documents, "kept_text")
+    same = F.col("documents.doc_id").eqNullSafe(F.col("covered.doc_id")) & (F.hash(text) == F.col("covered.text_hash"))
+    joined = documents.alias("documents").join(covered, same, "left")
+    result = joined.select("documents.*", cleaned(text, F.col("covered.places")).alias(kept))
+    removed = F.coalesce(F.char_length("text") - F.char_length(kept), F.lit(0)).cast("long").alias("removed_chars")
+    others = [F.col(kept).alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "removed_chars"]
+    return result.select(*others, removed)
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

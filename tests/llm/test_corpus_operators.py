@@ -292,3 +292,29 @@ def test_empty_tables_give_empty_results(spark):
     )
     for step in steps:
         assert step(empty).count() == 0, step
+
+
+def test_passages_are_removed_as_by_a_plain_search(spark):
+    """Against a search in one process that knows every earlier document's spans."""
+    rng = random.Random(14)
+    passages = [words(rng, 30) + "." for _ in range(12)]
+    texts = [". ".join([words(rng, 9), *rng.choices(passages, k=rng.randrange(4)), words(rng, 12)]) for _ in range(80)]
+    rows = [(i, t, "en", "web", 0) for i, t in enumerate([*texts, None, "", texts[0]])]
+    # One notice on very many pages, one row twice, one without doc_id.
+    rows += [(1000 + i, f"{words(rng, 5)}.\n{passages[0]}\n{passages[1]}", "en", "web", 0) for i in range(3000)]
+    rows += [rows[5], (None, texts[1], "en", "web", 0)]
+    seen, wanted = set(), Counter()
+    for doc_id, text, *_ in sorted(set(rows), key=lambda r: (r[0] is None, r[0])):
+        pieces = sentence_spans.sentences(text)
+        gone, own = set(), set()
+        for start, end, span in sentence_spans.spans(pieces):
+            if span in seen or span in own:
+                gone.update(range(start, end))
+            own.add(span)
+        seen |= own
+        left = "".join(p for i, (p, _) in enumerate(pieces) if i not in gone)
+        wanted[doc_id, None if text is None else left] += rows.count((doc_id, text, "en", "web", 0))
+    documents = spark.createDataFrame(rows, SCHEMA).withColumns({c: F.lit(1) for c in ("covered", "kept_text", "place", "span")})
+    cleaned = sentence_spans.remove_repeated_spans(documents)
+    assert cleaned.columns == [*documents.columns, "removed_chars"]
+    assert Counter((r["doc_id"], r["text"]) for r in cleaned.collect()) == wanted
