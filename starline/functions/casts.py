@@ -52,6 +52,12 @@ def safe_int(c: Column | str, dtype: DataType | None = None) -> Column:
     return c.cast("string").try_cast("int")
 
 
+def whole_number(c: Column | str, type_name: str = "bigint") -> Column:
+    """A number of this type from integer text by the rule of ``safe_int``, else NULL."""
+    c = _col(c)
+    return F.when(c.rlike(INT_TEXT), c.try_cast(type_name))
+
+
 def lax_int(c: Column | str, dtype: DataType | None = None) -> Column:
     """32-bit integer of a key whose fraction, if any, is dropped; NULL when not numeric text."""
     c = _col(c)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +24,6 @@ def project(df: DataFrame, columns: Sequence[str | tuple[str, str | Column]]) ->
     return df.select(*out)
 
 
-def rename(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Select the mapped columns only, each under its new name, in mapping order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in names.items()])
-
-
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct value of the whole (projected) row; NULL equals NULL here.
 

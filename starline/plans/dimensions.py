@@ -21,6 +21,7 @@ from starline.functions.labels import full_name, item_number
 from starline.operators.joins import fits_broadcast_many, key_join
 from starline.operators.rows import distinct_rows
 from starline.operators.skew import DEFAULT_POLICY, SkewPolicy
+from starline.sources.schemas import typed_source
 
 LOOKUP_BROADCAST_ROWS = 100_000
 
@@ -143,9 +144,12 @@ DIMENSIONS = tuple(DIMENSION_BUILDERS)
 
 
 def build_dimension(name: str, sources: dict[str, DataFrame], *, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Build one dimension by name from a mapping of source name to DataFrame."""
+    """Build one dimension by name from a mapping of source name to DataFrame.
+
+    Numbers and times of the sources may be text.
+    """
     builder, inputs = DIMENSION_BUILDERS[name]
-    args = [sources[s] for s in inputs]
+    args = [typed_source(sources[s], s) for s in inputs]
     if name == "dim_shipper":
         return builder(*args, policy=policy)
     return builder(*args)

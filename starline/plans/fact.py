@@ -44,6 +44,7 @@ from starline.operators.intervals import BROADCAST_ROWS, interval_join
 from starline.operators.joins import key_join
 from starline.operators.rows import sort_nulls_first
 from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys_many
+from starline.sources.schemas import typed_source
 
 FACT_COLUMNS = (
     "po_key",
@@ -236,13 +237,17 @@ def fact_from_sources(
     dimensions: dict[str, DataFrame],
     **options,
 ) -> DataFrame:
-    """The fact from mappings of source name and dimension name to DataFrame."""
+    """The fact from mappings of source name and dimension name to DataFrame.
+
+    Numbers and times of the sources may be text.
+    """
+    typed = {name: typed_source(sources[name], name) for name in ("src_po_line", "src_po", "src_price", "src_period")}
     return sales_release_fact(
-        sources["src_po_line"],
+        typed["src_po_line"],
         dimensions["dim_release"],
-        sources["src_po"],
-        sources["src_price"],
-        sources["src_period"],
+        typed["src_po"],
+        typed["src_price"],
+        typed["src_period"],
         dimensions["dim_part"],
         dimensions["dim_po"],
         dimensions["dim_customer"],

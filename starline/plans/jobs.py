@@ -29,6 +29,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from starline.functions.casts import lax_int, lenient_double, safe_int
 from starline.functions.labels import full_name, quarter_label
 from starline.functions.measures import amount, quantity_remaining
+from starline.operators.changes import apply_changes
 from starline.operators.intervals import interval_join
 from starline.operators.joins import key_join, lookup_key
 from starline.operators.rows import distinct_rows, project, sort_nulls_first
@@ -43,6 +44,8 @@ from starline.plans.dimensions import (
     shipper_dimension,
 )
 from starline.plans.fact import fact_from_sources
+from starline.plans.fact_update import update_fact
+from starline.plans.part_history import add_exports
 from starline.plans.refresh import (
     refresh,
     refresh_dimensions,
@@ -58,7 +61,7 @@ from starline.sources.catalog import (
 )
 from starline.sources.files import read_folder, register_folder, scan_source
 from starline.sources.schemas import SOURCES
-from starline.sources.tables import read_stored, read_stored_files, replace_table
+from starline.sources.tables import read_stored, read_stored_files, replace_table, same_rows
 
 _PROCESS_RUN = uuid.uuid4().hex[:12]
 
@@ -335,16 +338,13 @@ def stored_table_read(spark: SparkSession, folder: str) -> DataFrame:
     """Store the release dimension, then read it back by name.
 
     The read by name is checked against a load of the stored files with their format:
-    both must give the same schema and number of rows.
+    both must give the same rows.
     """
     table = f"{target_namespace(spark, folder)}.dim_release"
     replace_table(dim_release(spark, folder), table)
     by_name = read_stored(spark, table)
-    by_files = read_stored_files(spark, table)
-    if by_name.schema != by_files.schema:
-        raise RuntimeError(f"{table}: the name and the files disagree on the schema")
-    if by_name.count() != by_files.count():
-        raise RuntimeError(f"{table}: the name and the files disagree on the row count")
+    if not same_rows(by_name, read_stored_files(spark, table)):
+        raise RuntimeError(f"{table}: the name and the files disagree on the rows")
     return by_name
 
 
@@ -367,6 +367,23 @@ def star_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(spark, source_namespace(spark, folder), target_namespace(spark, folder))
 
 
+def fact_delta_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact, then bring it up to date with the changes of its releases; returns it read back."""
+    sources = _sources(spark, folder)
+    dimensions = {name: build_dimension(name, sources) for name in DIMENSIONS if name != "dim_release"}
+    table = f"{target_namespace(spark, folder)}.fact_by_month"
+    update_fact(sources, dimensions, table)
+    changes = scan_source(spark, folder, "src_release_change")
+    changed = apply_changes(sources["src_release"], changes, "release_key", "change_no", "change_kind")
+    update_fact({**sources, "src_release": changed}, dimensions, table)
+    return read_stored(spark, table)
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history of the part dimension after all exports of the part master."""
+    return add_exports(scan_source(spark, folder, "src_part_export"), f"{target_namespace(spark, folder)}.dim_part_history")
+
+
 # Reports ---------------------------------------------------------------------------------
 
 
@@ -426,6 +443,11 @@ def fact_unresolved_keys(spark: SparkSession, folder: str) -> DataFrame:
     return audits.fact_unresolved_keys(_fact(spark, folder, ordered=False))
 
 
+def asof_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each release valued at the price in force when it ships."""
+    return reports.valued_releases(read_folder(spark, folder, ["src_release", "src_po_line", "src_dated_price"]))
+
+
 def period_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per fiscal period and quarter, each release counted once."""
     return reports.period_revenue(read_folder(spark, folder, [*SOURCES, "src_dated_price"]))

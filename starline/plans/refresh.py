@@ -13,6 +13,9 @@ to finish a run that stopped part-way: dimensions already stored from the same
 inputs are kept, anything else is rebuilt, and the fact is rebuilt unless it too
 was stored from the same inputs. A fact write that failed never became visible, so
 nothing of it survives.
+
+With ``direct=True`` every function writes the tables under their own names, for catalogs
+that replace a table atomically (see ``replace_table``).
 """
 
 from __future__ import annotations
@@ -22,15 +25,15 @@ import json
 import logging
 import uuid
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.operators.skew import DEFAULT_POLICY, SkewPolicy
 from starline.plans.dimensions import DIMENSIONS, build_dimension
 from starline.plans.fact import fact_from_sources
-from starline.sources.catalog import read_source, require_sources
+from starline.sources.catalog import quote_name, read_source, require_sources
 from starline.sources.schemas import SOURCES
 from starline.sources.tables import read_stored, replace_table, stored_properties, table_type
 
@@ -46,30 +49,37 @@ class MissingTableError(RuntimeError):
 
 
 def load_sources(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
-    """Lazy reads of all twelve sources; fails before any write if one is missing."""
+    """Lazy reads of all twelve sources; fails before any write if one is missing.
+
+    Each table's files are listed anew, as an export may have replaced them since the
+    session last read it.
+    """
     listed = require_sources(spark, namespace, SOURCES)
+    for name in listed.values():
+        spark.catalog.refreshTable(f"{quote_name(namespace)}.{quote_name(name)}")
     return {name: read_source(spark, namespace, listed[name]) for name in SOURCES}
 
 
 def inputs_fingerprint(sources: dict[str, DataFrame]) -> str:
     """A digest of the sources' schemas and data files and of the builder version.
 
-    Files count by path, size and modification time. They are digested on the executors,
-    one row per source comes back, and no column of data is read. A source whose files
-    can't be told (no files, or a format that doesn't report them) makes the digest
-    unlike any other, so what was built from it never counts as current.
+    Files count by path, size and modification time. They are listed without being opened
+    and digested on the executors; one row per source comes back. A source without files
+    counts as known if it has no rows. Otherwise its rows can't be told from others, and the
+    digest is unlike any other, so that what was built from it never counts as current.
     """
-    parts = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    listed = {name: [unquote(f) for f in df.inputFiles()] for name, df in sources.items()}
+    found = {name: [0, 0] for name, files in listed.items() if not files and sources[name].isEmpty()}
+    spark = next(iter(sources.values())).sparkSession
+    file = F.xxhash64("path", "length", "modificationTime")
+    digests = [
+        spark.read.format("binaryFile").load(files).agg(F.lit(name).alias("name"), F.count("*").alias("n"), F.bit_xor(file).alias("files"))
+        for name, files in listed.items()
+        if files
+    ]
+    if digests:
+        found |= {r["name"]: [r["n"], r["files"]] for r in reduce(DataFrame.unionByName, digests).collect()}
     digest = hashlib.sha256(BUILD_VERSION.encode())
-    try:
-        files = [
-            df.select(F.xxhash64(*parts).alias("file")).distinct().select(F.lit(name).alias("name"), "file")
-            .groupBy("name").agg(F.count("*").alias("n"), F.bit_xor("file").alias("files"))
-            for name, df in sorted(sources.items())
-        ]
-        found = {r["name"]: [r["n"], r["files"]] for r in reduce(DataFrame.unionByName, files).collect()}
-    except AnalysisException:
-        found = {}
     for name in sorted(sources):
         known = found.get(name) or uuid.uuid4().hex
         digest.update(json.dumps([name, sources[name].schema.json(), known]).encode())
@@ -88,13 +98,14 @@ def store_dimension(
     fingerprint: str,
     *,
     format: str = "parquet",
+    direct: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> str:
     """Build one dimension and replace its stored table; returns the table name."""
     table = _target(target_namespace, name)
     replace_table(
         build_dimension(name, sources, policy=policy), table,
-        format=format, properties={INPUTS_KEY: fingerprint},
+        format=format, properties={INPUTS_KEY: fingerprint}, direct=direct,
     )
     log.info("stored %s", table)
     return table
@@ -106,6 +117,7 @@ def refresh_dimensions(
     target_namespace: str,
     *,
     format: str = "parquet",
+    direct: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> list[str]:
     """Store the five dimensions in order, stopping at the first error.
@@ -115,7 +127,7 @@ def refresh_dimensions(
     sources = load_sources(spark, source_namespace)
     fingerprint = inputs_fingerprint(sources)
     return [
-        store_dimension(spark, sources, target_namespace, name, fingerprint, format=format, policy=policy)
+        store_dimension(spark, sources, target_namespace, name, fingerprint, format=format, direct=direct, policy=policy)
         for name in DIMENSIONS
     ]
 
@@ -128,10 +140,10 @@ def stored_dimensions(spark: SparkSession, target_namespace: str) -> dict[str, D
     return {d: read_stored(spark, _target(target_namespace, d)) for d in DIMENSIONS}
 
 
-def _store_fact(spark, sources, dims, target_namespace, fingerprint, format, policy) -> DataFrame:
+def _store_fact(spark, sources, dims, target_namespace, fingerprint, format, direct, policy) -> DataFrame:
     table = _target(target_namespace, FACT)
     fact = fact_from_sources(sources, dims, policy=policy)
-    replace_table(fact, table, format=format, properties={INPUTS_KEY: fingerprint})
+    replace_table(fact, table, format=format, properties={INPUTS_KEY: fingerprint}, direct=direct)
     log.info("stored %s", table)
     return read_stored(spark, table)
 
@@ -142,6 +154,7 @@ def refresh_fact(
     target_namespace: str,
     *,
     format: str = "parquet",
+    direct: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Store the fact built from the sources and the stored dimensions; returns it read back.
@@ -151,7 +164,7 @@ def refresh_fact(
     """
     sources = load_sources(spark, source_namespace)
     dims = stored_dimensions(spark, target_namespace)
-    return _store_fact(spark, sources, dims, target_namespace, inputs_fingerprint(sources), format, policy)
+    return _store_fact(spark, sources, dims, target_namespace, inputs_fingerprint(sources), format, direct, policy)
 
 
 def refresh(
@@ -160,6 +173,7 @@ def refresh(
     target_namespace: str,
     *,
     format: str = "parquet",
+    direct: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The full star refresh; returns the stored fact read back.
@@ -169,9 +183,9 @@ def refresh(
     sources = load_sources(spark, source_namespace)
     fingerprint = inputs_fingerprint(sources)
     for name in DIMENSIONS:
-        store_dimension(spark, sources, target_namespace, name, fingerprint, format=format, policy=policy)
+        store_dimension(spark, sources, target_namespace, name, fingerprint, format=format, direct=direct, policy=policy)
     dims = stored_dimensions(spark, target_namespace)
-    return _store_fact(spark, sources, dims, target_namespace, fingerprint, format, policy)
+    return _store_fact(spark, sources, dims, target_namespace, fingerprint, format, direct, policy)
 
 
 def is_current(spark: SparkSession, table: str, fingerprint: str) -> bool:
@@ -185,6 +199,7 @@ def resume_refresh(
     target_namespace: str,
     *,
     format: str = "parquet",
+    direct: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Finish a refresh that stopped part-way; returns the stored fact read back.
@@ -198,13 +213,13 @@ def resume_refresh(
         if is_current(spark, _target(target_namespace, name), fingerprint):
             log.info("keeping %s.%s, stored from the same inputs", target_namespace, name)
             continue
-        store_dimension(spark, sources, target_namespace, name, fingerprint, format=format, policy=policy)
+        store_dimension(spark, sources, target_namespace, name, fingerprint, format=format, direct=direct, policy=policy)
         rebuilt = True
     fact_table = _target(target_namespace, FACT)
     if not rebuilt and is_current(spark, fact_table, fingerprint):
         return read_stored(spark, fact_table)
     dims = stored_dimensions(spark, target_namespace)
-    return _store_fact(spark, sources, dims, target_namespace, fingerprint, format, policy)
+    return _store_fact(spark, sources, dims, target_namespace, fingerprint, format, direct, policy)
 
 
 def stored_row_counts(spark: SparkSession, target_namespace: str, names=DIMENSIONS) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from starline.functions.casts import lax_int, lenient_double, safe_int
 from starline.functions.labels import quarter_label
+from starline.functions.measures import amount
+from starline.operators.asof import asof_join
 from starline.operators.intervals import interval_join
 from starline.operators.joins import key_join
 
@@ -43,6 +45,24 @@ def _priced(releases: DataFrame, prices: DataFrame) -> DataFrame:
     return joined.groupBy(*releases.columns).agg(latest["any_price"].alias("price"))
 
 
+def valued_releases(sources: dict[str, DataFrame]) -> DataFrame:
+    """Each release of a known PO line, valued at the line's price in force when it ships.
+
+    That is the latest dated price up to the ship date, of equal dates the highest.
+    """
+    releases = sources["src_release"].select(
+        "release_key", safe_int("po_line_key").alias("line"), "ship_date", lenient_double("quantity").alias("quantity_ordered")
+    )
+    lines = sources["src_po_line"].select("po_line_key")
+    prices = sources["src_dated_price"].where("price is not null").withColumnRenamed("po_line_key", "priced_line")
+    known = key_join(releases, lines, "line", "po_line_key", "inner", hot="left").drop("line")
+    priced = asof_join(known, prices, "po_line_key", "priced_line", "ship_date", "effective_from")
+    return priced.select(
+        "release_key", "po_line_key", "ship_date", "quantity_ordered", "effective_from", "price",
+        amount("quantity_ordered", "price").alias("amount"),
+    )
+
+
 def _with_customers(releases: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     """The releases once for each distinct customer of their PO; NULL without a known one."""
     numbers = sources["src_customer_address"].select(F.col("customer_address_no").alias("known")).distinct()

@@ -7,7 +7,10 @@ numeric keys, so a source whose keys drift still builds.
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     LongType,
     DoubleType,
     IntegerType,
@@ -17,6 +20,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from starline.functions.casts import lenient_double, whole_number
+
 _TYPES = {
     "bigint": LongType(),
     "int": IntegerType(),
@@ -49,8 +54,15 @@ SOURCE_DDL = {
 
 SOURCES = tuple(SOURCE_DDL)
 
-# Read by the sales reports alone, not by the star schema.
-REPORT_DDL = {"src_dated_price": "po_line_key bigint, effective_from timestamp_ntz, price double"}
+# Read by single reports and updates, not by the star schema.
+REPORT_DDL = {
+    "src_dated_price": "po_line_key bigint, effective_from timestamp_ntz, price double",
+    "src_part_export": "exported_at timestamp_ntz, part_key bigint, part_no string, name string, revision string",
+    "src_release_change": (
+        "change_no bigint, changed_at timestamp_ntz, change_kind string, release_key string, po_line_key string, "
+        "ship_date timestamp_ntz, due_date timestamp_ntz, quantity string, quantity_shipped string"
+    ),
+}
 
 # Sources whose absence is reported as critical when binding.
 CRITICAL_SOURCES = ("src_po", "src_po_line", "src_part")
@@ -68,3 +80,27 @@ def source_schema(name: str) -> StructType:
 def required_columns() -> list[tuple[str, str]]:
     """(source, column) for every column some job reads, in declaration order."""
     return [(t, f.name) for t in SOURCES for f in source_schema(t).fields]
+
+
+def _read_text(column: Column, dtype: DataType) -> Column:
+    if isinstance(dtype, DoubleType):
+        return lenient_double(column)
+    if isinstance(dtype, (IntegerType, LongType)):
+        return whole_number(column, dtype.simpleString())
+    return column.try_cast(dtype)
+
+
+def typed_source(df: DataFrame, name: str) -> DataFrame:
+    """A source whose numbers and times may have arrived as text, with its declared types.
+
+    Text that can't be read ('n/a', an empty cell) becomes NULL, whatever the session's
+    ANSI setting, so it matches no key and lies in no period. Columns that are stored as
+    anything but text, and those declared as text, pass through.
+    """
+    stored = {f.name.lower(): f for f in df.schema.fields}
+    late = {
+        stored[f.name].name: f.dataType
+        for f in source_schema(name).fields
+        if f.name in stored and not isinstance(f.dataType, StringType) and isinstance(stored[f.name].dataType, StringType)
+    }
+    return df.withColumns({column: _read_text(F.col(column), dtype) for column, dtype in late.items()}) if late else df

@@ -14,7 +14,9 @@ A failed write leaves the view and its version untouched. A version stays readab
 the next ``KEPT_VERSIONS - 1`` replacements, then it is dropped by the application that
 wrote it; versions of earlier applications are left for the catalog's owner, who finds
 them with ``old_versions``. An ordinary table under the name becomes a version once the
-new rows are safely written. The swap is not a transaction across tables, and two
+new rows are safely written. It is renamed just before the view is created, so a run that
+is killed between the two leaves no table under the name; its rows are safe in the
+version, and the next ``replace_table`` shows them again before it writes. The swap is not a transaction across tables, and two
 writers of one name at the same time are not supported. For catalogs with an atomic
 replace (Iceberg, Delta), ``replace_table`` can write the name directly with
 ``direct=True``.
@@ -22,15 +24,21 @@ replace (Iceberg, Delta), ``replace_table`` can write the name directly with
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starline.sources.catalog import quote_name
 
 VERSION_KEY = "starline.version"
 FORMAT_KEY = "starline.format"
+#: On a view over several versions, these, oldest first, each with the parts written to it.
+PARTS_KEY = "starline.parts"
+#: On a renamed table, the name it had.
+RENAMED_KEY = "starline.renamed"
 #: Versions of a table that stay readable, the live one included.
 KEPT_VERSIONS = 3
 _written: dict[tuple[str, str], list[str]] = {}
@@ -75,16 +83,50 @@ def live_version(spark: SparkSession, table: str) -> str | None:
 
 
 def old_versions(spark: SparkSession, table: str) -> list[str]:
-    """All versions of ``table`` but the live one, oldest first."""
+    """All versions of ``table`` that it doesn't show, oldest first."""
     namespace, name = _split(table)
+    properties = stored_properties(spark, table)
+    live = {properties.get(VERSION_KEY), *(version for version, _ in json.loads(properties.get(PARTS_KEY, "[]")))}
     found = [f"{namespace}.{t.name}" for t in spark.catalog.listTables(namespace) if t.name.startswith(f"{name.lower()}__v")]
-    return sorted(v for v in found if v != live_version(spark, table))
+    return sorted(v for v in found if v not in live)
 
 
-def _literal(value: str) -> str:
+def text_literal(value: str) -> str:
+    """A SQL literal for a text."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _set_properties(spark: SparkSession, table: str, properties: dict[str, str]) -> None:
+    spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ({_listing(properties)})")
+
+
+def _listing(properties: dict[str, str]) -> str:
+    return ", ".join(f"{text_literal(k)} = {text_literal(v)}" for k, v in properties.items())
+
+
+def _show(spark: SparkSession, table: str, query: str, properties: dict[str, str]) -> None:
+    """Point the view ``table`` at what the query selects, in one catalog call."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(table)} TBLPROPERTIES ({_listing(properties)}) AS {query}")
+
+
+def show_renamed(spark: SparkSession, table: str) -> None:
+    """Show the rows of an ordinary table again that a killed run had renamed but not replaced."""
+    if table_type(spark, table) is not None:
+        return
+    for version in reversed(old_versions(spark, table)):
+        if stored_properties(spark, version).get(RENAMED_KEY) == table:
+            _show(spark, table, f"SELECT * FROM {quote_name(version)}", {VERSION_KEY: version})
+            return
+
+
+def show_rows(spark: SparkSession, table: str, query: str, properties: dict[str, str]) -> None:
+    """Make ``table`` a view of the query; an ordinary table under the name becomes a version."""
+    if table_type(spark, table) not in (None, "VIEW"):
+        _set_properties(spark, table, {RENAMED_KEY: table})
+        spark.sql(f"ALTER TABLE {quote_name(table)} RENAME TO {quote_name(new_version(table))}")
+    _show(spark, table, query, properties)
+
+
 def replace_table(
     df: DataFrame,
     table: str,
@@ -105,22 +147,14 @@ def replace_table(
     if direct:
         writer = df.write.format(format).mode("overwrite")
         writer.saveAsTable(table)
-        listing = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ({listing})")
+        _set_properties(spark, table, props)
         return table
 
+    show_renamed(spark, table)
     physical = new_version(table)
     df.write.format(format).saveAsTable(physical)
 
-    existing = table_type(spark, table)
-    if existing is not None and existing != "VIEW":
-        spark.sql(f"ALTER TABLE {quote_name(table)} RENAME TO {quote_name(new_version(table))}")
-    props[VERSION_KEY] = physical
-    listing = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in props.items())
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {quote_name(table)} TBLPROPERTIES ({listing}) "
-        f"AS SELECT * FROM {quote_name(physical)}"
-    )
+    show_rows(spark, table, f"SELECT * FROM {quote_name(physical)}", {**props, VERSION_KEY: physical})
     written = _written.setdefault((spark.sparkContext.applicationId, table), [])
     written.append(physical)
     while len(written) > KEPT_VERSIONS:
@@ -157,3 +191,16 @@ def read_stored_files(spark: SparkSession, table: str) -> DataFrame:
     """Read a stored table by loading its files with an explicit format."""
     fmt, location = stored_location(spark, table)
     return spark.read.format(fmt).load(location)
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two DataFrames hold the same rows, each as often, in any order.
+
+    Compared by number and by sums of two hashes of every row, so nothing is shuffled.
+    """
+
+    def totals(df: DataFrame) -> tuple:
+        rows = df.select(F.xxhash64(*df.columns).alias("a"), F.hash(*df.columns).alias("b"))
+        return tuple(rows.agg(F.count("*"), F.sum(F.col("a").cast("decimal(38,0)")), F.sum("b")).first())
+
+    return one.schema == other.schema and totals(one) == totals(other)

@@ -46,8 +46,6 @@ def test_refresh_stores_six_tables(spark, tmp_path):
 
 def test_refresh_twice_gives_the_same_tables(spark, tmp_path):
     source, target = _namespaces(spark, tmp_path)
-    first = {n: rows_of(spark.table(f"{target}.{n}")) for n in ()}  # nothing stored yet
-    assert first == {}
     refresh(spark, source, target)
     once = {n: rows_of(spark.table(f"{target}.{n}")) for n in (*DIMENSIONS, FACT)}
     refresh(spark, source, target)

@@ -49,6 +49,8 @@ JOBS = {
     "overshipped_releases": jobs.overshipped_releases,
     "lines_without_release": jobs.lines_without_release,
     "price_conflicts": jobs.price_conflicts,
+    "asof_price": jobs.asof_price,
+    "dimension_history": jobs.dimension_history,
     "period_revenue": jobs.period_revenue,
     "customer_open_orders": jobs.customer_open_orders,
     "late_releases": jobs.late_releases,
