@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from starline.llm.batches import small_parts
+from starline.llm.scratch import unused_name
 
 #: Grades: harmful, poor, good. A document is kept if it is at least as likely good as not.
 HARMFUL, POOR, GOOD = range(3)
@@ -156,14 +157,15 @@ def grade_documents(documents: DataFrame, model: GradeModel) -> DataFrame:
             yield pa.array([sent.value.at_least(text_features(t.as_py())) for t in texts], pa.list_(pa.float64()))
 
     has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    marked = documents.withColumn("_graded", graded("text"))
+    chances = unused_name(documents, "chances")
+    marked = documents.withColumn(chances, graded("text"))
     return marked.withColumns(
         {
-            "expected_grade": F.aggregate("_graded", F.lit(0.0), lambda total, chance: total + chance),
-            "good_probability": F.element_at("_graded", -1),
-            "selected": has_words & (F.element_at("_graded", -1) >= KEEP_PROBABILITY),
+            "expected_grade": F.aggregate(chances, F.lit(0.0), lambda total, chance: total + chance),
+            "good_probability": F.element_at(chances, -1),
+            "selected": has_words & (F.element_at(chances, -1) >= KEEP_PROBABILITY),
         }
-    ).drop("_graded")
+    ).drop(chances)
 
 
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
