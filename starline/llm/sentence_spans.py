@@ -118,7 +118,9 @@ def text_spans(text: str | None) -> tuple[list[int], list[int], list[int], list[
     for start, end, span in spans(pieces):
         place = ends[start] << 32 | ends[end]
         if first.setdefault(span, place) != place:
-            again.append(place)
+            # One place for spans that overlap or follow one another.
+            joined = again and again[-1] & 0xFFFFFFFF >= ends[start]
+            again.append(min(again.pop(), place) >> 32 << 32 | ends[end] if joined else place)
     return [_signed(s, 64) for s in first], [_signed(s >> 64, 32) for s in first], [*first.values()], again
 
 
@@ -176,9 +178,10 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     without doc_id come after all others. An empty table gives an empty result.
     """
     found = stored(document_spans(documents), "spans")
-    own = found.select("doc_id", "text_hash", F.explode("again").alias("place"))
-    places = repeated_places(found).unionByName(own).groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
-    covered = stored(places, "covered").alias("covered")
+    own = found.where(F.size("again") > 0).select("doc_id", "text_hash", F.col("again").alias("places"))
+    others = repeated_places(found).select("doc_id", "text_hash", F.array("place").alias("places"))
+    places = F.flatten(F.collect_set("places")).alias("places")
+    covered = stored(own.unionByName(others).groupBy("doc_id", "text_hash").agg(places), "covered").alias("covered")
     discard(found)
 
     @F.arrow_udf("string")
