@@ -34,6 +34,7 @@ from starline.operators.intervals import interval_join
 from starline.operators.joins import key_join, lookup_key
 from starline.operators.rows import distinct_rows, project, sort_nulls_first
 from starline.plans import audits, reports
+from starline.plans import sales_cube as cube
 from starline.plans.dimensions import (
     DIMENSIONS,
     build_dimension,
@@ -461,3 +462,18 @@ def customer_open_orders(spark: SparkSession, folder: str) -> DataFrame:
 def late_releases(spark: SparkSession, folder: str) -> DataFrame:
     """Releases shipped after their due day, with totals per customer and part."""
     return reports.late_releases(read_folder(spark, folder))
+
+
+def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """Order book: each PO with what was ordered, shipped and is due next."""
+    return reports.order_fulfilment(read_folder(spark, folder))
+
+
+def release_freight(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight cost per release, split by shipped quantity."""
+    return reports.release_freight(read_folder(spark, folder, ["src_shipper", "src_shipped_quantity"]))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by customer, part and fiscal period, with all subtotals."""
+    return cube.sales_cube(read_folder(spark, folder, [*SOURCES, "src_dated_price"]))

@@ -16,6 +16,7 @@ from starline.functions.measures import amount
 from starline.operators.asof import asof_join
 from starline.operators.intervals import interval_join
 from starline.operators.joins import key_join
+from starline.plans.dimensions import po_dimension
 
 
 def _releases(sources: dict[str, DataFrame]) -> DataFrame:
@@ -45,31 +46,36 @@ def _priced(releases: DataFrame, prices: DataFrame) -> DataFrame:
     return joined.groupBy(*releases.columns).agg(latest["any_price"].alias("price"))
 
 
-def valued_releases(sources: dict[str, DataFrame]) -> DataFrame:
+def valued_releases(sources: dict[str, DataFrame], lines: DataFrame | None = None) -> DataFrame:
     """Each release of a known PO line, valued at the line's price in force when it ships.
 
-    That is the latest dated price up to the ship date, of equal dates the highest.
+    That is the latest dated price up to the ship date, of equal dates the highest. `lines`
+    may give the PO lines by `po_line_key`, with further columns that their releases get.
     """
     releases = sources["src_release"].select(
         "release_key", safe_int("po_line_key").alias("line"), "ship_date", lenient_double("quantity").alias("quantity_ordered")
     )
-    lines = sources["src_po_line"].select("po_line_key")
+    lines = sources["src_po_line"].select("po_line_key") if lines is None else lines
     prices = sources["src_dated_price"].where("price is not null").withColumnRenamed("po_line_key", "priced_line")
     known = key_join(releases, lines, "line", "po_line_key", "inner", hot="left").drop("line")
     priced = asof_join(known, prices, "po_line_key", "priced_line", "ship_date", "effective_from")
     return priced.select(
         "release_key", "po_line_key", "ship_date", "quantity_ordered", "effective_from", "price",
-        amount("quantity_ordered", "price").alias("amount"),
+        amount("quantity_ordered", "price").alias("amount"), *[c for c in lines.columns if c != "po_line_key"],
     )
 
 
-def _with_customers(releases: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
-    """The releases once for each distinct customer of their PO; NULL without a known one."""
+def order_customers(sources: dict[str, DataFrame]) -> DataFrame:
+    """Distinct (order, customer_address_no) of the POs with a readable key; unknown customers are NULL."""
     numbers = sources["src_customer_address"].select(F.col("customer_address_no").alias("known")).distinct()
     orders = sources["src_po"].select(safe_int("po_key").alias("order"), "customer_address_no").distinct()
     placed = orders.where(F.col("order").isNotNull()).join(numbers, F.col("customer_address_no") == F.col("known"), "left")
-    customers = placed.select("order", F.col("known").alias("customer_address_no")).distinct()
-    return key_join(releases, customers, "po", "order", "left", hot="left").drop("order")
+    return placed.select("order", F.col("known").alias("customer_address_no")).distinct()
+
+
+def _with_customers(releases: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """The releases once for each distinct customer of their PO; NULL without a known one."""
+    return key_join(releases, order_customers(sources), "po", "order", "left", hot="left").drop("order")
 
 
 def period_revenue(sources: dict[str, DataFrame]) -> DataFrame:
@@ -115,3 +121,64 @@ def late_releases(sources: dict[str, DataFrame]) -> DataFrame:
     )
     same = F.col("customer_address_no").eqNullSafe(F.col("c")) & F.col("part_key").eqNullSafe(F.col("p"))
     return late.join(totals, same).drop("c", "p")
+
+
+def order_fulfilment(sources: dict[str, DataFrame]) -> DataFrame:
+    """Order book: each PO with its lines and releases, quantities and the next due date still open.
+
+    Releases are summed per line and lines per order before anything is joined, so a line
+    or an order that holds much of the table is never gathered in one task.
+    """
+    orders = po_dimension(sources["src_po"], sources["src_po_status"], sources["src_user"], sources["src_po_type"])
+    orders = orders.select("po_key", "order_no", "customer_po", "po_status", "inside_sales", "po_type").distinct()
+    releases = sources["src_release"].select(
+        safe_int("po_line_key").alias("line"),
+        "due_date",
+        lenient_double("quantity").alias("ordered"),
+        lenient_double("quantity_shipped").alias("shipped"),
+    )
+    still_open = F.col("ordered") > F.col("shipped")
+    per_line = releases.where("line is not null").groupBy("line").agg(
+        F.count("*").alias("n_releases"),
+        F.sum("ordered").alias("ordered"),
+        F.sum("shipped").alias("shipped"),
+        F.count_if(still_open).alias("n_open"),
+        F.min(F.when(still_open, F.col("due_date"))).alias("next_due"),
+    )
+    lines = sources["src_po_line"].select("po_line_key", safe_int("po_key").alias("order")).where("order is not null")
+    per_order = key_join(lines, per_line, "po_line_key", "line", "left").groupBy("order").agg(
+        F.count("*").alias("n_lines"),
+        F.sum("n_releases").alias("n_releases"),
+        F.sum("ordered").alias("quantity_ordered"),
+        F.sum("shipped").alias("quantity_shipped"),
+        F.sum("n_open").alias("n_open"),
+        F.min("next_due").alias("next_due_date"),
+    )
+    book = key_join(orders.withColumn("number", lax_int("po_key")), per_order, "number", "order", "left")
+    counts = {"po_lines": "n_lines", "releases": "n_releases", "open_releases": "n_open"}
+    found = book.withColumns({name: F.coalesce(n, F.lit(0).cast("long")) for name, n in counts.items()})
+    return found.select(
+        *orders.columns, "po_lines", "releases", "quantity_ordered", "quantity_shipped", "open_releases", "next_due_date"
+    )
+
+
+def release_freight(sources: dict[str, DataFrame]) -> DataFrame:
+    """Freight per release: each shipment's is split over what it carries, by quantity, and none is lost.
+
+    What can't be put on a release, such as the freight of an empty shipment, is on release NULL.
+    """
+    headers = sources["src_shipper"].where("freight_amount is not null").groupBy(safe_int("shipper_key").alias("shipment"))
+    freight = headers.agg(F.count("*").alias("headers"), F.sum("freight_amount").alias("freight"))
+    carried = sources["src_shipped_quantity"].distinct().where("quantity > 0").select(
+        safe_int("shipper_key").alias("carrier"), "release_key", "quantity"
+    )
+    shares = carried.where("carrier is not null").groupBy("carrier", "release_key").agg(F.sum("quantity").alias("quantity"))
+    totals = shares.groupBy(F.col("carrier").alias("loaded")).agg(F.sum("quantity").alias("load"))
+    loads = key_join(freight, totals, "shipment", "loaded", "left")
+    split = key_join(shares, loads.where("load is not null"), "carrier", "shipment", "inner", hot="left").select(
+        "release_key", "headers", (F.col("freight") * F.col("quantity") / F.col("load")).alias("freight")
+    )
+    empty = loads.where("load is null").select(F.lit(None).cast("long").alias("release_key"), "headers", "freight")
+    return split.union(empty).groupBy("release_key").agg(
+        F.sum("headers").alias("shipments"), F.sum("freight").alias("freight_amount")
+    )

@@ -57,6 +57,7 @@ SOURCES = tuple(SOURCE_DDL)
 # Read by single reports and updates, not by the star schema.
 REPORT_DDL = {
     "src_dated_price": "po_line_key bigint, effective_from timestamp_ntz, price double",
+    "src_shipped_quantity": "shipper_line_key bigint, shipper_key string, release_key bigint, quantity double",
     "src_part_export": "exported_at timestamp_ntz, part_key bigint, part_no string, name string, revision string",
     "src_release_change": (
         "change_no bigint, changed_at timestamp_ntz, change_kind string, release_key string, po_line_key string, "

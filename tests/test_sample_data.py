@@ -54,6 +54,9 @@ JOBS = {
     "period_revenue": jobs.period_revenue,
     "customer_open_orders": jobs.customer_open_orders,
     "late_releases": jobs.late_releases,
+    "order_fulfilment": jobs.order_fulfilment,
+    "release_freight": jobs.release_freight,
+    "sales_cube": jobs.sales_cube,
     "orphan_shipment_lines": jobs.orphan_shipment_lines,
 }
 
@@ -87,7 +90,11 @@ def test_job_matches_sql(spark, sample, name):
     df = JOBS[name](spark, str(folder))
     result = con.execute(sql)
     assert [c.lower() for c in df.columns] == [d[0].lower() for d in result.description]
-    assert bag(df.collect()) == bag(result.fetchall())
+    found, stated = bag(df.collect()), bag(result.fetchall())
+    # Large sums may differ in their last digits, as doubles are added in any order.
+    more, missing = (sorted((a - b).elements(), key=repr) for a, b in ((found, stated), (stated, found)))
+    assert len(more) == len(missing)
+    assert all(a == pytest.approx(b, rel=1e-12, abs=0) for a, b in zip(more, missing))
 
 
 def test_fact_is_ordered_by_ship_date(spark, data_dir):
