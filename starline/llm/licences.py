@@ -24,10 +24,8 @@ FIRST_WORDS = (
     "this software is provided as is without|everyone is permitted to copy|terms and conditions for use reproduction|"
     "definitions 1 |licensed under the apache license"
 )
-#: Owners before the terms, each of up to 200 characters; © stands for the word "copyright".
-OWNERS = rf"(?:©(?:(?!{FIRST_WORDS})[^©]){{0,200}}+)++(?={FIRST_WORDS})"
-TITLE = rf"^(?:(?:{TITLE_WORDS}) )++(?={FIRST_WORDS})"
-TITLE_AND_OWNERS = rf"^(?:(?:{TITLE_WORDS}) )*+{OWNERS}"
+#: Lines of more words than a title has are terms, and this many of their words tell where terms start.
+LONGEST_TITLE, WORDS_TOLD = 8, 6
 #: Licences are also given without the advice behind this line.
 LAST_LINE = "end of terms and conditions"
 #: Spellings that mean the same in licences: as found, as compared.
@@ -46,21 +44,46 @@ SPELLINGS = {
 }
 
 
-def canonical_text(text: Column | str) -> Column:
-    """A text column in lower case and one spelling, without title, owners and punctuation.
-
-    Line breaks make no difference: title and owners end where the terms start.
-    """
+def _plain(text: Column | str) -> Column:
+    """A text column in lower case and one spelling, without punctuation; © stands for the word "copyright"."""
     plain = F.regexp_replace(F.lower(text), r"©|\(c\)", " copyright ")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for found, compared in SPELLINGS.items():
         plain = F.replace(plain, F.lit(found), F.lit(compared))
-    plain = F.regexp_replace(plain, r"(?:\bcopyright )+", "©")
-    for head in (TITLE_AND_OWNERS, TITLE, OWNERS):
+    return F.regexp_replace(plain, r"(?:\bcopyright )+", "©")
+
+
+def canonical_text(text: Column | str, first_words: str = FIRST_WORDS) -> Column:
+    """A text column in lower case and one spelling, without title, owners and punctuation.
+
+    Line breaks make no difference: title and owners end where the terms start, which
+    `first_words` tells. What follows a word "copyright" for over 200 characters is no owner
+    but text of its own, so an article that ends with a licence isn't taken for one.
+    """
+    owners = rf"(?:©(?:(?!{first_words})[^©]){{0,200}}+)++(?={first_words})"
+    title = rf"^(?:(?:{TITLE_WORDS}) )"
+    plain = _plain(text)
+    for head in (rf"{title}*+{owners}", rf"{title}++(?={first_words})", owners):
         plain = F.regexp_replace(plain, head, "")
     return plain
 
 
+def first_words_of(known: DataFrame) -> str:
+    """FIRST_WORDS with those of the known licences that start otherwise.
+
+    Their terms start at the first line that is too long for a title and states no
+    copyright. A few words per known licence are gathered, none of the documents.
+    """
+    def is_term(line: Column) -> Column:
+        plain = _plain(line)
+        return ~F.contains(plain, F.lit("©")) & (F.size(F.split(plain, " ")) > LONGEST_TITLE)
+
+    line = F.get(F.filter(F.split("text", r"\R"), is_term), F.lit(0))
+    words = F.array_join(F.slice(F.split(_plain(line), " "), 1, WORDS_TOLD), " ")
+    others = known.where(~F.rlike(_plain("text"), F.lit(FIRST_WORDS))).select(words.alias("words")).distinct()
+    return "|".join([FIRST_WORDS, *sorted(r["words"] for r in others.where("words is not null").collect())])
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence, text) of the licences that come with the library, named by their SPDX identifiers."""
     files = sorted(resources.files("starline.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
@@ -71,10 +94,12 @@ def known_licences(spark: SparkSession) -> DataFrame:
 def licences_of_texts(documents: DataFrame, known: DataFrame) -> DataFrame:
     """(doc_id, digest, licence) per document row; licence is NULL unless the whole text is a known one.
 
+    `known` holds (licence, text); owners are left out of any licence in it. Repeated rows
+    each keep their row, and an empty table gives an empty result.
     Of known licences with equal canonical texts the first by name is given. NULL texts
     and texts without letters or digits have no digest and no licence.
     """
-    canonical = F.nullif(canonical_text("text"), F.lit(""))
+    canonical = F.nullif(canonical_text("text", first_words_of(known)), F.lit(""))
     forms = F.array(canonical, F.concat(F.substring_index(canonical, LAST_LINE, 1), F.lit(LAST_LINE)))
     forms = F.when(F.contains(canonical, F.lit(LAST_LINE)), forms).otherwise(F.array(canonical))
     digests = known.select(F.explode(forms).alias("form"), "licence").where("form is not null")

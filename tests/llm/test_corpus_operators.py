@@ -284,6 +284,26 @@ def test_licences_are_known_without_line_breaks(spark):
     assert {r["doc_id"]: r["licence"] for r in found.collect()} == {i: name for i, (name, _) in enumerate(rows)}
 
 
+def test_licences_that_a_caller_adds_are_known_with_other_owners(spark):
+    # Made-up licences for this test.
+    terms = "The accompanying material may be shared by anybody who\nkeeps this notice and names the makers."
+    short = "Whoever finds this work is free to change it and give it away."
+    known = spark.createDataFrame(
+        [("Shared", f"Shared Work License\n\nCopyright (c) 2001 First Maker\n\n{terms}"), ("Finders", short), ("None", None)],
+        "licence string, text string",
+    ).union(licences.known_licences(spark))
+    texts = [
+        f"Shared Work Licence\nCopyright 2020, 2021 Someone Else and others. All rights reserved.\n{terms.upper()}",
+        f"Copyright (c) 2024 Another Finder {short}",
+        f"Copyright (c) 2024 Another Finder {'An article about something else. ' * 10} {short}",
+        f"Copyright (c) 2001 First Maker\n\n{terms} And more.",
+        None,
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.licences_of_texts(documents, known).collect()}
+    assert found == {0: "Shared", 1: "Finders", 2: None, 3: None, 4: None}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     steps = (
