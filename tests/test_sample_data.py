@@ -8,6 +8,7 @@ repeated keys.
 
 from __future__ import annotations
 
+import math
 from importlib import resources
 
 import duckdb
@@ -94,7 +95,8 @@ def test_job_matches_sql(spark, sample, name):
     # Large sums may differ in their last digits, as doubles are added in any order.
     more, missing = (sorted((a - b).elements(), key=repr) for a, b in ((found, stated), (stated, found)))
     assert len(more) == len(missing)
-    assert all(a == pytest.approx(b, rel=1e-12, abs=0) for a, b in zip(more, missing))
+    for a, b in ((a, b) for pair in zip(more, missing) for a, b in zip(*pair)):
+        assert math.isclose(a, b, rel_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
 
 
 def test_fact_is_ordered_by_ship_date(spark, data_dir):
