@@ -52,6 +52,7 @@ from starline.plans.refresh import (
     refresh_dimensions,
     stored_row_counts,
 )
+from starline.plans.release_changes import follow_changes, latest_releases
 from starline.sources.catalog import (
     bind_sources,
     check_source_schemas,
@@ -477,3 +478,13 @@ def release_freight(spark: SparkSession, folder: str) -> DataFrame:
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by customer, part and fiscal period, with all subtotals."""
     return cube.sales_cube(read_folder(spark, folder, [*SOURCES, "src_dated_price"]))
+
+
+def release_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each release as its changes left it, the changes followed as a stream.
+
+    Later calls in the same application go on from where the last one stopped.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    log = f"{warehouse}/{target_namespace(spark, folder)}_changes"
+    return latest_releases(follow_changes(spark, f"{folder}/src_release_change*.parquet", log))

@@ -56,6 +56,7 @@ JOBS = {
     "customer_open_orders": jobs.customer_open_orders,
     "late_releases": jobs.late_releases,
     "order_fulfilment": jobs.order_fulfilment,
+    "release_stream": jobs.release_stream,
     "release_freight": jobs.release_freight,
     "sales_cube": jobs.sales_cube,
     "orphan_shipment_lines": jobs.orphan_shipment_lines,

@@ -15,7 +15,8 @@ from starline.plans import DIMENSIONS, build_dimension, fact_from_sources, refre
 from starline.plans.fact_update import update_fact
 from starline.plans.part_history import add_export
 from starline.plans.refresh import inputs_fingerprint, load_sources
-from starline.sources import read_stored, replace_table
+from starline.plans.release_changes import follow_changes, latest_releases
+from starline.sources import read_stored, replace_table, scan_source
 from starline.sources.parts import part_versions, read_parts, replace_parts
 from starline.sources.tables import RENAMED_KEY, new_version, old_versions, same_rows
 from test_golden import EXPECTED_FACT, golden_sources
@@ -190,3 +191,17 @@ def test_same_rows_counts_copies(spark):
     assert same_rows(rows, rows.orderBy(F.desc("a")))
     assert not same_rows(rows, rows.distinct())
     assert not same_rows(rows, rows.where("a = 2").union(rows.where("a = 2")).union(rows.limit(1)))
+
+
+def test_followed_changes_survive_stops_and_any_order(spark, data_dir, tmp_path):
+    changes = scan_source(spark, str(data_dir / "odd"), "src_release_change")
+    whole = rows_of(latest_releases(changes))
+    arriving, log = str(tmp_path / "arriving"), str(tmp_path / "log")
+    # The latest changes arrive first, and every batch brings some changes again.
+    for part in (2, 1, 0):
+        arrived = changes.where((F.col("change_no") % 3 == part) | (F.col("change_no") % 10 == 0))
+        arrived.repartition(2).write.mode("append").parquet(arriving)
+        logged = follow_changes(spark, arriving, log, files_per_batch=1)
+    assert rows_of(latest_releases(logged)) == whole
+    before = logged.count()
+    assert follow_changes(spark, arriving, log).count() == before
