@@ -33,7 +33,7 @@ from starline.operators.changes import apply_changes
 from starline.operators.intervals import interval_join
 from starline.operators.joins import key_join, lookup_key
 from starline.operators.rows import distinct_rows, project, sort_nulls_first
-from starline.plans import audits, reports
+from starline.plans import audits, backlog, baskets, reports
 from starline.plans import sales_cube as cube
 from starline.plans.dimensions import (
     DIMENSIONS,
@@ -475,6 +475,17 @@ def release_freight(spark: SparkSession, folder: str) -> DataFrame:
     return reports.release_freight(read_folder(spark, folder, ["src_shipper", "src_shipped_quantity"]))
 
 
+def period_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Releases open at the end of each fiscal period, per part."""
+    return backlog.period_backlog(read_folder(spark, folder))
+
+
+def co_ordered_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of parts that are on the same orders more than now and then."""
+    s = _sources(spark, folder, "src_po_line", "src_part")
+    return baskets.co_ordered_parts(s["src_po_line"], s["src_part"])
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by customer, part and fiscal period, with all subtotals."""
     return cube.sales_cube(read_folder(spark, folder, [*SOURCES, "src_dated_price"]))

@@ -58,6 +58,8 @@ JOBS = {
     "order_fulfilment": jobs.order_fulfilment,
     "release_stream": jobs.release_stream,
     "release_freight": jobs.release_freight,
+    "period_backlog": jobs.period_backlog,
+    "co_ordered_parts": jobs.co_ordered_parts,
     "sales_cube": jobs.sales_cube,
     "orphan_shipment_lines": jobs.orphan_shipment_lines,
 }
