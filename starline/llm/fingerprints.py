@@ -3,10 +3,13 @@
 A stretch of K bytes is an anchor if, of the shorter stretches inside it, the smallest
 by hash lies at one of its two ends. That depends on nothing outside the stretch, so
 equal passages have equal anchors wherever they stand and whatever surrounds them.
+A fingerprint lists anchors in the order of the text, so that two texts count as alike
+only as far as they say the same things in the same order.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,30 +65,44 @@ def syncmers(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str | None) -> str:
-    """The text's smallest anchor hashes, ascending, 8 hex digits each; empty for an empty text.
+    """The text's smallest anchor hashes, as they follow each other in it, 8 hex digits each; empty for an empty text.
 
     The second, third, ... time an anchor occurs counts as an anchor of its own, so a
     passage repeated over and over weighs as much as other text of its length.
     """
     _, hashes = syncmers(text)
-    hashes = np.sort(hashes)
-    starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else hashes
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else order
     counts = np.diff(np.append(starts, len(hashes))).astype(np.int64)
     nth = np.arange(len(hashes)) - np.repeat(starts.astype(np.int64), counts)
-    marks = np.unique((_mixed(hashes + nth.astype(np.uint64)) >> np.uint64(32)).astype(">u4"))
-    return marks[:FINGERPRINT_ANCHORS].tobytes().hex()
+    marks, at = np.unique((_mixed(hashes + nth.astype(np.uint64)) >> np.uint64(32)).astype(">u4"), return_index=True)
+    in_text = np.argsort(order[at[:FINGERPRINT_ANCHORS]])
+    return marks[:FINGERPRINT_ANCHORS][in_text].tobytes().hex()
+
+
+def _longest_rise(places: np.ndarray) -> int:
+    """How many of these different numbers can be kept so that they ascend."""
+    if (places[1:] > places[:-1]).all():
+        return len(places)
+    lowest_ends: list[int] = []
+    for place in places.tolist():
+        length = bisect_left(lowest_ends, place)
+        lowest_ends[length : length + 1] = [place]
+    return len(lowest_ends)
 
 
 def likeness(a: str, b: str) -> float:
-    """Estimated share of two texts' anchors that they have in common, 0 to 1; two empty texts: 1."""
+    """Estimated share of two texts' anchors that both have in the same order, 0 to 1; two empty texts: 1."""
     one, two = (np.frombuffer(bytes.fromhex(x), ">u4") for x in (a, b))
     if not len(one) or not len(two):
         return float(len(one) == len(two))
     # Up to here both fingerprints are complete: a fingerprint that isn't full has all anchors.
-    ends = [x[-1] for x in (one, two) if len(x) == FINGERPRINT_ANCHORS]
+    ends = [x.max() for x in (one, two) if len(x) == FINGERPRINT_ANCHORS]
     if ends:
         one, two = one[one <= min(ends)], two[two <= min(ends)]
-    return 2 * len(np.intersect1d(one, two, assume_unique=True)) / (len(one) + len(two))
+    _, at_one, at_two = np.intersect1d(one, two, assume_unique=True, return_indices=True)
+    return 2 * _longest_rise(at_two[np.argsort(at_one)]) / (len(one) + len(two))
 
 
 @F.arrow_udf(T.StringType())
@@ -114,7 +131,7 @@ def text_fingerprint(text: Column | str) -> Column:
 
 
 def fingerprint_likeness(a: Column | str, b: Column | str) -> Column:
-    """Likeness of two fingerprint columns, 0 to 1: the part of the texts that is the same. NULL if either is."""
+    """Likeness of two fingerprint columns, 0 to 1: the part that is the same in the same order. NULL if either is."""
     return _likenesses(a, b)
 
 

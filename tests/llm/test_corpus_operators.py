@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -129,6 +130,25 @@ def test_fingerprints_tell_how_much_is_shared():
     assert all((p, h) in late for p, h in zip(at, hashes, strict=True) if p >= fingerprints.ANCHOR_BYTES)
 
 
+def test_passages_in_another_order_are_less_alike():
+    rng = random.Random(5)
+    passages = [words(rng, 300) for _ in range(4)]
+    text, halves_swapped, reversed_order = (" ".join(passages[i] for i in order) for order in ((0, 1, 2, 3), (2, 3, 0, 1), (3, 2, 1, 0)))
+    marks = fingerprints.fingerprint(text)
+    assert 0.35 < fingerprints.likeness(marks, fingerprints.fingerprint(halves_swapped)) < 0.65
+    assert 0.15 < fingerprints.likeness(marks, fingerprints.fingerprint(reversed_order)) < 0.4
+    # A passage put in front moves all others but leaves their order.
+    assert fingerprints.likeness(marks, fingerprints.fingerprint(words(rng, 300) + " " + text)) > 0.8
+
+
+def test_longest_rise_matches_trying_all_choices():
+    rng = random.Random(6)
+    for n in range(8):
+        places = np.array(rng.sample(range(20), n), int)
+        rising = (c for k in range(n + 1) for c in combinations(places.tolist(), k) if list(c) == sorted(c))
+        assert fingerprints._longest_rise(places) == max(map(len, rising))
+
+
 def test_repeated_passages_stay_only_where_they_come_first(spark, odd):
     rng = random.Random(5)
     passage = " ".join(words(rng, 9).capitalize() + "." for _ in range(6)) + " "
