@@ -43,11 +43,18 @@ SPELLINGS = {
     "whilst": "while",
 }
 
+#: Anything within a line but letters and digits.
+_NO_WORD = r"[^\p{L}\p{N}\r\n]"
+
 
 def _plain(text: Column | str) -> Column:
-    """A text column in lower case and one spelling, without punctuation; © stands for the word "copyright"."""
-    plain = F.regexp_replace(F.lower(text), r"©|\(c\)", " copyright ")
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    """A text column in lower case and one spelling, without punctuation; © stands for the word "copyright".
+
+    A line that starts with a copyright and its year, or "by", stands between two ¶.
+    """
+    plain = F.regexp_replace(F.translate(F.lower(text), "¶", " "), r"©|\(c\)", " copyright ")
+    plain = F.regexp_replace(plain, rf"(?m)^({_NO_WORD}*+(?:copyright{_NO_WORD}++)++(?:\d|by ).*+)$", "¶$1¶")
+    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}¶]+", " "))
     for found, compared in SPELLINGS.items():
         plain = F.replace(plain, F.lit(found), F.lit(compared))
     return F.regexp_replace(plain, r"(?:\bcopyright )+", "©")
@@ -56,16 +63,18 @@ def _plain(text: Column | str) -> Column:
 def canonical_text(text: Column | str, first_words: str = FIRST_WORDS) -> Column:
     """A text column in lower case and one spelling, without title, owners and punctuation.
 
-    Line breaks make no difference: title and owners end where the terms start, which
-    `first_words` tells. What follows a word "copyright" for over 200 characters is no owner
-    but text of its own, so an article that ends with a licence isn't taken for one.
+    Title and owners end where the terms start, which `first_words` tells, with or without
+    line breaks. A line that states a copyright with its year is left out whatever its length.
+    Elsewhere, what follows a word "copyright" for over 200 characters is no owner but text
+    of its own, so an article that ends with a licence isn't taken for one.
     """
-    owners = rf"(?:©(?:(?!{first_words})[^©]){{0,200}}+)++(?={first_words})"
+    line = rf"¶ ?©(?:(?!{first_words})[^¶])*+¶ ?"
+    owners = rf"(?:(?:{line}|¶? ?©)(?:(?!{first_words})[^©¶]){{0,200}}+)++(?={first_words})"
     title = rf"^(?:(?:{TITLE_WORDS}) )"
     plain = _plain(text)
     for head in (rf"{title}*+{owners}", rf"{title}++(?={first_words})", owners):
         plain = F.regexp_replace(plain, head, "")
-    return plain
+    return F.trim(F.regexp_replace(plain, " ?¶ ?", " "))
 
 
 def first_words_of(known: DataFrame) -> str:

@@ -304,6 +304,22 @@ def test_licences_are_known_without_line_breaks(spark):
     assert {r["doc_id"]: r["licence"] for r in found.collect()} == {i: name for i, (name, _) in enumerate(rows)}
 
 
+def test_long_lists_of_owners_are_left_out(spark):
+    known = licences.known_licences(spark)
+    texts = {r["licence"]: r["text"] for r in known.collect()}
+    owner = "Copyright (c) <year> <copyright holders>"
+    many = "Copyright (c) 2003-2021 " + ", ".join(f"Some Body the {i}th" for i in range(60))
+    article = "Copyright law is old. " + "Most of the works that it protects were made long after it. " * 5
+    rows = [
+        ("MIT", texts["MIT"].replace(owner, many)), ("MIT", texts["MIT"].replace(owner, f" * {many}\r\n * {many}\n\n{owner}")),
+        (None, texts["MIT"].replace(owner, article)), (None, f"{article}\n{texts['MIT']}"), (None, many), (None, "¶"),
+        # The terms themselves may have a line that starts with the word.
+        ("BSD-3-Clause", texts["BSD-3-Clause"].replace("copyright notice", "\ncopyright notice")),
+    ]
+    found = licences.licences_of_texts(spark.createDataFrame(list(enumerate(t for _, t in rows)), "doc_id long, text string"), known)
+    assert {r["doc_id"]: r["licence"] for r in found.collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_licences_that_a_caller_adds_are_known_with_other_owners(spark):
     # Made-up licences for this test.
     terms = "The accompanying material may be shared by anybody who\nkeeps this notice and names the makers."
