@@ -135,6 +135,37 @@ def fingerprint_likeness(a: Column | str, b: Column | str) -> Column:
     return _likenesses(a, b)
 
 
+_COMPARED = T.StructType([
+    T.StructField("fingerprint", T.StringType()),
+    T.StructField("others", T.ArrayType(T.StructType([
+        T.StructField("fingerprint", T.StringType()), T.StructField("likeness", T.DoubleType()),
+    ]))),
+])
+
+
+@F.arrow_udf(_COMPARED)
+def _compared(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    kind = pa.struct([
+        ("fingerprint", pa.string()),
+        ("others", pa.list_(pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())]))),
+    ])
+    # The columns go through as one, so that each part has the same rows of all of them.
+    for rows in small_parts(pa.StructArray.from_arrays(b, [str(i) for i in range(len(b))]) for b in batches):
+        compared = []
+        for texts in zip(*rows.flatten(), strict=True):
+            own, *others = (fingerprint(t.as_py()) for t in texts)
+            compared.append({"fingerprint": own, "others": [{"fingerprint": o, "likeness": likeness(own, o)} for o in others]})
+        yield pa.array(compared, kind)
+
+
+def compared_texts(text: Column | str, *others: Column | str) -> Column:
+    """Struct of a text's `fingerprint` and its `others`: each other text's `fingerprint` and `likeness` to the first.
+
+    The same as `text_fingerprint` and `fingerprint_likeness` give, in one step for all columns.
+    """
+    return _compared(text, *others)
+
+
 def document_anchors(documents: DataFrame) -> DataFrame:
     """(doc_id, position, hash) of every anchor, for joins that align passages of different documents.
 

@@ -141,6 +141,16 @@ def test_passages_in_another_order_are_less_alike():
     assert fingerprints.likeness(marks, fingerprints.fingerprint(words(rng, 300) + " " + text)) > 0.8
 
 
+def test_texts_are_compared_in_one_step_as_one_by_one(spark, odd):
+    pairs = odd.select("text", F.reverse("text").alias("other"))
+    single = [fingerprints.text_fingerprint(c) for c in ("text", "other")]
+    found = pairs.select(fingerprints.compared_texts("text", "other", "text").alias("c")).select(
+        "c.fingerprint", F.col("c.others")[0]["fingerprint"], F.col("c.others")[0]["likeness"], F.col("c.others")[1]["likeness"]
+    )
+    wanted = pairs.select(*single, fingerprints.fingerprint_likeness(*single), F.lit(1.0))
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, wanted.collect()))
+
+
 def test_longest_rise_matches_trying_all_choices():
     rng = random.Random(6)
     for n in range(8):
