@@ -16,6 +16,7 @@ from starline.functions.measures import amount
 from starline.operators.asof import asof_join
 from starline.operators.intervals import interval_join
 from starline.operators.joins import key_join
+from starline.operators.skew import hot_keys
 from starline.plans.dimensions import po_dimension
 
 
@@ -96,6 +97,17 @@ def period_revenue(sources: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def line_customers(lines: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """The PO lines, with their PO in `po`, and the distinct `customers` of it, NULL among them if unknown."""
+    customers = order_customers(sources).groupBy("order").agg(
+        F.sort_array(F.collect_set(F.struct("customer_address_no"))).alias("customers")
+    )
+    # Counted on the lines as the source has them, so that what they were joined to isn't joined twice.
+    hot = hot_keys(sources["src_po_line"].select(lax_int("po_key").alias("po")), "po")
+    owned = key_join(lines, customers, "po", "order", "left", hot="left", hot_table=hot)
+    return owned.select(*lines.columns, F.col("customers.customer_address_no").alias("customers"))
+
+
 def customer_open_orders(sources: dict[str, DataFrame]) -> DataFrame:
     """Number, quantity and value of the releases not yet shipped in full, per ship-to customer."""
     still_open = _releases(sources).where("ordered > shipped")
@@ -109,18 +121,36 @@ def customer_open_orders(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def late_releases(sources: dict[str, DataFrame]) -> DataFrame:
-    """Releases shipped on a later day than they were due, with the totals of their customer and part."""
+    """Releases shipped on a later day than they were due, with the totals of their customer and part.
+
+    Customers, parts and totals are found for PO lines, from the sums of their late releases;
+    the releases themselves are joined once, to lines that have all of it.
+    """
     days = F.datediff(F.to_date("ship_date"), F.to_date("due_date"))
-    owned = _with_customers(_releases(sources).withColumn("days_late", days).where("days_late > 0"), sources)
-    parts = sources["src_part"].select(F.col("part_key").alias("known_part"))
-    late = key_join(owned, parts, "part", "known_part", "left", hot="left").select(
-        "customer_address_no", F.col("known_part").alias("part_key"), "release_key", "due_date", "ship_date", "days_late"
+    late = sources["src_release"].select(
+        safe_int("po_line_key").alias("line"), "release_key", "due_date", "ship_date", days.alias("days_late")
+    ).where("line is not null and days_late > 0")
+    per_line = late.groupBy(F.col("line").alias("late_line")).agg(F.count("*").alias("n"), F.sum("days_late").alias("days"))
+    lines = sources["src_po_line"].select(
+        "po_line_key", lax_int("po_key").alias("po"), safe_int("part_key").alias("part")
+    )
+    counted = key_join(lines, per_line, "po_line_key", "late_line", "inner")
+    known = key_join(
+        counted, sources["src_part"].select("part_key"), "part", "part_key", "left", hot="left", hot_table=hot_keys(lines, "part")
+    )
+    owned = line_customers(known, sources).select(
+        "po_line_key", F.explode_outer("customers").alias("customer_address_no"), "part_key", "n", "days"
     )
-    totals = late.groupBy(F.col("customer_address_no").alias("c"), F.col("part_key").alias("p")).agg(
-        F.count("*").alias("pair_releases"), F.sum("days_late").alias("pair_days_late")
+    totals = owned.groupBy(F.col("customer_address_no").alias("c"), F.col("part_key").alias("p")).agg(
+        F.sum("n").alias("pair_releases"), F.sum("days").alias("pair_days_late")
     )
     same = F.col("customer_address_no").eqNullSafe(F.col("c")) & F.col("part_key").eqNullSafe(F.col("p"))
-    return late.join(totals, same).drop("c", "p")
+    summed = owned.join(totals, same).select(
+        "po_line_key", "customer_address_no", "part_key", "pair_releases", "pair_days_late"
+    )
+    return key_join(late, summed, "line", "po_line_key", "inner", hot="left").select(
+        "customer_address_no", "part_key", "release_key", "due_date", "ship_date", "days_late", "pair_releases", "pair_days_late"
+    )
 
 
 def order_fulfilment(sources: dict[str, DataFrame]) -> DataFrame:
