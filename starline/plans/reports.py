@@ -7,7 +7,7 @@ periods as distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starline.functions.casts import lax_int, lenient_double, safe_int
@@ -74,11 +74,6 @@ def order_customers(sources: dict[str, DataFrame]) -> DataFrame:
     return placed.select("order", F.col("known").alias("customer_address_no")).distinct()
 
 
-def _with_customers(releases: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
-    """The releases once for each distinct customer of their PO; NULL without a known one."""
-    return key_join(releases, order_customers(sources), "po", "order", "left", hot="left").drop("order")
-
-
 def period_revenue(sources: dict[str, DataFrame]) -> DataFrame:
     """Releases, remaining quantity and amount per fiscal period and quarter.
 
@@ -109,14 +104,30 @@ def line_customers(lines: DataFrame, sources: dict[str, DataFrame]) -> DataFrame
 
 
 def customer_open_orders(sources: dict[str, DataFrame]) -> DataFrame:
-    """Number, quantity and value of the releases not yet shipped in full, per ship-to customer."""
-    still_open = _releases(sources).where("ordered > shipped")
-    owned = _with_customers(_priced(still_open, sources["src_dated_price"]), sources)
-    left: Column = F.col("ordered") - F.col("shipped")
-    return owned.groupBy("customer_address_no").agg(
-        F.count("*").alias("open_releases"),
-        F.sum(left).alias("open_quantity"),
-        F.sum(left * F.col("price")).alias("open_value"),
+    """Number, quantity and value of the releases not yet shipped in full, per ship-to customer.
+
+    Releases are summed per line before anything but their price is looked up.
+    """
+    releases = sources["src_release"].select(
+        safe_int("po_line_key").alias("line"),
+        "ship_date",
+        lenient_double("quantity").alias("ordered"),
+        lenient_double("quantity_shipped").alias("shipped"),
+    )
+    still_open = releases.where("line is not null and ordered > shipped").select(
+        "line", "ship_date", (F.col("ordered") - F.col("shipped")).alias("left")
+    )
+    prices = sources["src_dated_price"].where("price is not null").withColumnRenamed("po_line_key", "priced_line")
+    priced = asof_join(still_open, prices, "line", "priced_line", "ship_date", "effective_from")
+    per_line = priced.groupBy("line").agg(
+        F.count("*").alias("releases"), F.sum("left").alias("quantity"), F.sum(F.col("left") * F.col("price")).alias("value")
+    )
+    lines = sources["src_po_line"].select("po_line_key", lax_int("po_key").alias("po"))
+    owned = line_customers(key_join(lines, per_line, "po_line_key", "line", "inner"), sources)
+    return owned.withColumn("customer_address_no", F.explode_outer("customers")).groupBy("customer_address_no").agg(
+        F.sum("releases").alias("open_releases"),
+        F.sum("quantity").alias("open_quantity"),
+        F.sum("value").alias("open_value"),
     )
 
 

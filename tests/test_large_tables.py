@@ -31,3 +31,8 @@ def shuffled(spark):
 def test_late_releases_are_shuffled_once(spark, data_dir, shuffled):
     late = jobs.late_releases(spark, str(data_dir / "sf0.001"))
     assert sum("release_key" in columns for columns in shuffled(late)) == 1
+
+
+def test_open_orders_shuffle_no_release_keys(spark, data_dir, shuffled):
+    orders = jobs.customer_open_orders(spark, str(data_dir / "sf0.001"))
+    assert not any("release_key" in columns for columns in shuffled(orders))
