@@ -47,21 +47,26 @@ def _priced(releases: DataFrame, prices: DataFrame) -> DataFrame:
     return joined.groupBy(*releases.columns).agg(latest["any_price"].alias("price"))
 
 
-def valued_releases(sources: dict[str, DataFrame], lines: DataFrame | None = None) -> DataFrame:
+def valued_releases(
+    sources: dict[str, DataFrame], lines: DataFrame | None = None, keep: tuple[str, ...] = ("release_key",)
+) -> DataFrame:
     """Each release of a known PO line, valued at the line's price in force when it ships.
 
     That is the latest dated price up to the ship date, of equal dates the highest. `lines`
-    may give the PO lines by `po_line_key`, with further columns that their releases get.
+    may give the PO lines by `po_line_key`, with further columns that their releases get;
+    `keep` names the columns of the releases to keep besides ship date and quantity.
     """
     releases = sources["src_release"].select(
-        "release_key", safe_int("po_line_key").alias("line"), "ship_date", lenient_double("quantity").alias("quantity_ordered")
-    )
+        *keep, safe_int("po_line_key").alias("line"), "ship_date", lenient_double("quantity").alias("quantity_ordered")
+    ).where("line is not null")
     lines = sources["src_po_line"].select("po_line_key") if lines is None else lines
     prices = sources["src_dated_price"].where("price is not null").withColumnRenamed("po_line_key", "priced_line")
-    known = key_join(releases, lines, "line", "po_line_key", "inner", hot="left").drop("line")
-    priced = asof_join(known, prices, "po_line_key", "priced_line", "ship_date", "effective_from")
-    return priced.select(
-        "release_key", "po_line_key", "ship_date", "quantity_ordered", "effective_from", "price",
+    hot = hot_keys(releases, "line")
+    priced = asof_join(releases, prices, "line", "priced_line", "ship_date", "effective_from", hot_table=hot)
+    # Lines come last, so that their further columns aren't sorted with the prices.
+    known = key_join(priced.drop("priced_line"), lines, "line", "po_line_key", "inner", hot="left", hot_table=hot)
+    return known.select(
+        *keep, "po_line_key", "ship_date", "quantity_ordered", "effective_from", "price",
         amount("quantity_ordered", "price").alias("amount"), *[c for c in lines.columns if c != "po_line_key"],
     )
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from starline.functions.casts import lax_int, safe_int
 from starline.operators.intervals import interval_join
 from starline.operators.joins import key_join
-from starline.operators.skew import hot_keys
-from starline.plans.reports import order_customers, valued_releases
+from starline.plans.reports import line_customers, valued_releases
 
 #: For each column of the cube, the flag that tells subtotals over it from its unknown member.
 MEMBERS = {"customer_address_no": "by_customer", "part_key": "by_part", "period": "by_period"}
@@ -32,14 +31,8 @@ def _lines(sources: dict[str, DataFrame]) -> DataFrame:
     lines = sources["src_po_line"].select(
         "po_line_key", lax_int("po_key").alias("po"), safe_int("part_key").alias("part")
     )
-    parts = sources["src_part"].select("part_key")
-    customers = order_customers(sources).groupBy("order").agg(
-        F.sort_array(F.collect_set(F.struct("customer_address_no"))).alias("customers")
-    )
-    known = key_join(lines, parts, "part", "part_key", "left", hot="left")
-    # Counted on the lines as they are read, so that the parts aren't joined twice.
-    owned = key_join(known, customers, "po", "order", "left", hot="left", hot_table=hot_keys(lines, "po"))
-    return owned.select("po_line_key", "part_key", F.col("customers.customer_address_no").alias("customers"))
+    known = key_join(lines, sources["src_part"].select("part_key"), "part", "part_key", "left", hot="left")
+    return line_customers(known, sources).select("po_line_key", "part_key", "customers")
 
 
 def _members_and_total(members: Column) -> Column:
@@ -53,18 +46,17 @@ def _members_and_total(members: Column) -> Column:
 def sales_cube(sources: dict[str, DataFrame]) -> DataFrame:
     """Releases, quantity and amount for every combination of customer, part and period and every subtotal.
 
-    A release counts once in each group, however many customers or periods it has. Releases
-    alike in all three are summed first; only those sums are repeated for the subtotals.
+    A release counts once in each group, however many customers or periods it has. Its entries
+    for the subtotals are summed where they are made, before anything is shuffled.
     """
-    valued = valued_releases(sources, _lines(sources))
-    placed = interval_join(valued, calendar_stretches(sources["src_period"]), "ship_date", "starts", "stops", bin_days=1)
-    alike = placed.groupBy("customers", "part_key", "periods").agg(
-        F.count("*").alias("releases"), F.sum("quantity_ordered").alias("quantity"), F.sum("amount").alias("amount")
-    )
+    valued = valued_releases(sources, _lines(sources), keep=())
+    cells = interval_join(valued, calendar_stretches(sources["src_period"]), "ship_date", "starts", "stops", bin_days=1)
     columns = dict(zip(MEMBERS, (F.col("customers"), F.array("part_key"), F.col("periods")), strict=True))
-    cells = alike
-    for name, members in columns.items():
-        cells = cells.withColumn(f"{name}_entry", F.explode(_members_and_total(members)))
+    cells = cells.select("quantity_ordered", "amount", *[_members_and_total(m).alias(f"{n}_entries") for n, m in columns.items()])
+    for name in MEMBERS:
+        cells = cells.withColumn(f"{name}_entry", F.explode(f"{name}_entries")).drop(f"{name}_entries")
     flags = [F.col(f"{name}_entry.by").alias(flag) for name, flag in MEMBERS.items()]
     keys = [F.col(f"{name}_entry.member").alias(name) for name in MEMBERS]
-    return cells.groupBy(*flags, *keys).agg(*[F.sum(c).alias(c) for c in ("releases", "quantity", "amount")])
+    return cells.groupBy(*flags, *keys).agg(
+        F.count("*").alias("releases"), F.sum("quantity_ordered").alias("quantity"), F.sum("amount").alias("amount")
+    )

@@ -36,3 +36,8 @@ def test_late_releases_are_shuffled_once(spark, data_dir, shuffled):
 def test_open_orders_shuffle_no_release_keys(spark, data_dir, shuffled):
     orders = jobs.customer_open_orders(spark, str(data_dir / "sf0.001"))
     assert not any("release_key" in columns for columns in shuffled(orders))
+
+
+def test_cube_shuffles_no_release_keys(spark, data_dir, shuffled):
+    cube = jobs.sales_cube(spark, str(data_dir / "sf0.001"))
+    assert not any("release_key" in columns for columns in shuffled(cube))
