@@ -9,6 +9,9 @@ from starline.functions.casts import lax_int, lenient_double, safe_int
 from starline.operators.intervals import interval_join
 from starline.operators.joins import key_join
 
+#: PO lines to a task when the backlog is laid out over the calendar.
+LINES_PER_TASK = 100_000
+
 
 def _period_ends(periods: DataFrame) -> DataFrame:
     """(since, until, nth): each period end, numbered, with the one before it.
@@ -54,7 +57,8 @@ def period_backlog(sources: dict[str, DataFrame]) -> DataFrame:
     dated = sources["src_po"].groupBy(safe_int("po_key").alias("order")).agg(F.min("po_date").alias("po_date"))
     orders = _passed_by(dated, "po_date", ends, "ordered_by").where("ordered_by is not null")
     lines = sources["src_po_line"].select("po_line_key", lax_int("po_key").alias("po"), safe_int("part_key").alias("part"))
-    placed = key_join(lines, orders, "po", "order", "inner", hot="left")
+    known = key_join(lines, sources["src_part"].select("part_key"), "part", "part_key", "left", hot="left")
+    placed = key_join(known, orders, "po", "order", "inner", hot="left")
     backlog = key_join(placed, per_line, "po_line_key", "line", "inner")
 
     def run(first: Column, end: Column, prefix: str) -> Column:
@@ -63,11 +67,12 @@ def period_backlog(sources: dict[str, DataFrame]) -> DataFrame:
 
     until_shipped = run(F.col("ordered_by"), F.col("shipped_by") - 1, "whole")
     afterwards = run(F.greatest("ordered_by", "shipped_by"), F.lit(last), "left")
-    runs = backlog.select("part", F.inline(F.array(until_shipped, afterwards))).where("releases > 0 and first <= last")
+    runs = backlog.select("part_key", F.inline(F.array(until_shipped, afterwards))).where("releases > 0 and first <= last")
     sums = [F.sum("releases").alias("releases"), F.sum("quantity").alias("quantity")]
-    alike = runs.groupBy("part", "first", "last").agg(*sums)
-    known = key_join(alike, sources["src_part"].select("part_key"), "part", "part_key", "left")
-    laid_out = known.withColumn("nth", F.explode(F.sequence("first", "last"))).groupBy("nth", "part_key").agg(*sums)
+    alike = runs.groupBy("part_key", "first", "last").agg(*sums)
+    # A part's runs are put in one task before they are laid out, and a task gets no more parts on larger tables.
+    tasks = 1 + lines.count() // LINES_PER_TASK
+    laid_out = alike.repartition(tasks, "part_key").withColumn("nth", F.explode(F.sequence("first", "last"))).groupBy("nth", "part_key").agg(*sums)
     names = sources["src_period"].select(F.col("period_display").alias("period"), "end_date").distinct()
     named = names.join(ends, F.col("end_date") == F.col("until")).select("period", "end_date", "nth")
     return laid_out.join(named, "nth").select(

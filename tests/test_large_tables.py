@@ -41,3 +41,8 @@ def test_open_orders_shuffle_no_release_keys(spark, data_dir, shuffled):
 def test_cube_shuffles_no_release_keys(spark, data_dir, shuffled):
     cube = jobs.sales_cube(spark, str(data_dir / "sf0.001"))
     assert not any("release_key" in columns for columns in shuffled(cube))
+
+
+def test_backlog_is_laid_out_over_the_calendar_after_its_last_shuffle(spark, data_dir, shuffled):
+    backlog = jobs.period_backlog(spark, str(data_dir / "sf0.001"))
+    assert not any({"nth", "part_key"} <= columns for columns in shuffled(backlog))
