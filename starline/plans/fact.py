@@ -21,9 +21,10 @@ Plan shape, chosen for very large inputs:
   fraction of the releases. The customer lookup is joined to the PO headers, at PO
   level, before they meet the lines. Left joins whose conditions touch only the line
   side commute with the line-release join, so the rows are the same.
-* Lookups that depend only on the release (shipper, period) are joined to the
-  releases, which then meet the enriched lines once. The release rows are shuffled
-  twice in all: for the shipper lookup and for the line join.
+* Shipments are joined to the releases, which then meet the enriched lines once. The
+  release rows are shuffled twice before the final order: for the shipper lookup and for
+  the line join. Neither carries periods, which are looked up afterwards, and columns
+  computed from others are added after the final order.
 * Hot keys (a blanket order's line, a part on many lines, a ship-to on many POs) are
   counted on the source tables and salted; NULL keys of preserved sides are spread.
 * Periods are joined by day bins against a broadcast copy of the (size-checked)
@@ -34,6 +35,8 @@ Plan shape, chosen for very large inputs:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,15 +128,9 @@ def enriched_lines(
 
 
 def enriched_releases(
-    release_dim: DataFrame,
-    period: DataFrame,
-    shipper_dim: DataFrame,
-    *,
-    period_bin_days: int | None = 1,
-    broadcast_rows: int = BROADCAST_ROWS,
-    policy: SkewPolicy = DEFAULT_POLICY,
+    release_dim: DataFrame, shipper_dim: DataFrame, *, policy: SkewPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Releases that can meet a line, with their shipments and fiscal periods.
+    """Releases that can meet a line, with their shipments.
 
     A release whose line key cannot be read as an integer can never meet a line, so
     it is dropped here, before any shuffle.
@@ -151,20 +148,9 @@ def enriched_releases(
         F.col("release_key").alias("h_release_key"),
         F.col("shipper_key").alias("r_shipper_key"),
     )
-    releases = key_join(
+    return key_join(
         releases, shipments, "r_release_key", "h_release_key", "left", cast="left", policy=policy
     ).drop("h_release_key")
-    periods = period.select(
-        F.col("begin_date").alias("c_begin"),
-        F.col("end_date").alias("c_end"),
-        F.col("period_display").alias("r_period"),
-        F.col("quarter_group").alias("r_quarter_group"),
-    )
-    with_period = interval_join(
-        releases, periods, "r_ship_date", "c_begin", "c_end",
-        bin_days=period_bin_days, broadcast_rows=broadcast_rows, policy=policy,
-    )
-    return with_period.drop("c_begin", "c_end")
 
 
 def sales_release_fact(
@@ -179,6 +165,7 @@ def sales_release_fact(
     shipper_dim: DataFrame,
     *,
     ordered: bool = True,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
     period_bin_days: int | None = 1,
     broadcast_rows: int = BROADCAST_ROWS,
     policy: SkewPolicy = DEFAULT_POLICY,
@@ -186,7 +173,8 @@ def sales_release_fact(
     """The sales-release fact from the line, PO, price and period sources and four dimensions.
 
     ``ordered=False`` skips the final sort, for callers that aggregate the rows.
-    ``period_bin_days=None`` assigns periods with a broadcast nested loop instead of bins.
+    ``arrange`` puts them in another order instead, before the columns computed from others
+    are added; columns that it adds are kept. ``period_bin_days=None`` assigns periods with a broadcast nested loop instead of bins.
     """
     line_type = release_dim.schema["po_line_key"].dataType
     hot = hot_keys_many(
@@ -201,10 +189,7 @@ def sales_release_fact(
         po_line, po, price, part_dim, po_dim, customer_dim,
         hot_customers=hot["customers"], hot_parts=hot["parts"], policy=policy,
     )
-    releases = enriched_releases(
-        release_dim, period, shipper_dim,
-        period_bin_days=period_bin_days, broadcast_rows=broadcast_rows, policy=policy,
-    )
+    releases = enriched_releases(release_dim, shipper_dim, policy=policy)
     if hot["lines"] is None:
         # No line is hot: a plain equi-join, which keeps the lines' partitioning by line.
         joined = releases.join(lines, F.col("r_line") == F.col("f_line"), "inner")
@@ -213,7 +198,17 @@ def sales_release_fact(
             releases, lines, "r_line", "f_line", "inner",
             hot="left", hot_table=hot["lines"], salt_by=["r_release_key"], policy=policy,
         )
-    fact = joined.select(
+    periods = period.select(
+        F.col("begin_date").alias("c_begin"),
+        F.col("end_date").alias("c_end"),
+        F.col("period_display").alias("r_period"),
+        F.col("quarter_group").alias("r_quarter_group"),
+    )
+    placed = interval_join(
+        joined, periods, "r_ship_date", "c_begin", "c_end",
+        bin_days=period_bin_days, broadcast_rows=broadcast_rows, policy=policy,
+    )
+    rows = placed.select(
         F.col("f_po_key").alias("po_key"),
         F.col("f_part_key").alias("part_key"),
         F.col("f_customer").alias("customer_address_no"),
@@ -221,15 +216,25 @@ def sales_release_fact(
         F.col("r_release_key").alias("release_key"),
         F.col("r_ordered").alias("quantity_ordered"),
         F.col("r_shipped").alias("quantity_shipped"),
-        quantity_remaining("r_ordered", "r_shipped").alias("quantity_remaining"),
         F.col("f_price").alias("price"),
-        amount("r_ordered", "f_price").alias("amount"),
         F.col("r_ship_date").alias("ship_date"),
         F.col("r_due_date").alias("customer_due_date"),
         F.col("r_period").alias("period"),
-        quarter_label("r_quarter_group").alias("quarter"),
+        "r_quarter_group",
+    )
+    own = set(rows.columns)
+    if arrange is not None:
+        rows = arrange(rows)
+    elif ordered:
+        rows = sort_nulls_first(rows, "ship_date", ["release_key"])
+    computed = {
+        "quantity_remaining": quantity_remaining("quantity_ordered", "quantity_shipped"),
+        "amount": amount("quantity_ordered", "price"),
+        "quarter": quarter_label("r_quarter_group"),
+    }
+    return rows.select(
+        *[computed[c].alias(c) if c in computed else c for c in FACT_COLUMNS], *[c for c in rows.columns if c not in own]
     )
-    return sort_nulls_first(fact, "ship_date", ["release_key"]) if ordered else fact
 
 
 def fact_from_sources(

@@ -46,3 +46,8 @@ def test_cube_shuffles_no_release_keys(spark, data_dir, shuffled):
 def test_backlog_is_laid_out_over_the_calendar_after_its_last_shuffle(spark, data_dir, shuffled):
     backlog = jobs.period_backlog(spark, str(data_dir / "sf0.001"))
     assert not any({"nth", "part_key"} <= columns for columns in shuffled(backlog))
+
+
+def test_fact_is_ordered_before_columns_are_computed_from_others(spark, data_dir, shuffled):
+    fact = jobs.fact_sales_release(spark, str(data_dir / "sf0.001"))
+    assert not any(columns & {"quantity_remaining", "amount", "quarter"} for columns in shuffled(fact))
