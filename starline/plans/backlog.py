@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starline.functions.casts import lax_int, lenient_double, safe_int
-from starline.operators.intervals import interval_join
-from starline.operators.joins import key_join
+from starline.operators.intervals import BROADCAST_ROWS, interval_join
+from starline.operators.joins import fits_broadcast, key_join
 
 #: PO lines to a task when the backlog is laid out over the calendar.
 LINES_PER_TASK = 100_000
@@ -75,6 +75,8 @@ def period_backlog(sources: dict[str, DataFrame]) -> DataFrame:
     laid_out = alike.repartition(tasks, "part_key").withColumn("nth", F.explode(F.sequence("first", "last"))).groupBy("nth", "part_key").agg(*sums)
     names = sources["src_period"].select(F.col("period_display").alias("period"), "end_date").distinct()
     named = names.join(ends, F.col("end_date") == F.col("until")).select("period", "end_date", "nth")
+    # The calendar's names go to the backlog, not the backlog to them.
+    named = F.broadcast(named) if fits_broadcast(named, BROADCAST_ROWS) else named
     return laid_out.join(named, "nth").select(
         "period", "end_date", "part_key", F.col("releases").alias("open_releases"), F.col("quantity").alias("open_quantity")
     )
