@@ -132,6 +132,8 @@ def document_spans(documents: DataFrame) -> DataFrame:
             found = zip(*map(text_spans, part["text"].to_pylist()), strict=True)
             lists = [pa.array(f, pa.list_(kind)) for f, kind in zip(found, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], *lists], names)
+        # The worker lives on and runs other steps.
+        _words.clear()
 
     kinds = pa.int64(), pa.int32(), pa.int64(), pa.int64()
     names = ["doc_id", "text_hash", "spans", "checks", "places", "again"]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -90,6 +91,17 @@ def test_token_ids_equal_the_library(name):
             assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_remembered_words_take_little_memory():
+    with open(os.path.join(VOCABULARIES, bpe.VOCABULARY), encoding="utf-8") as file:
+        own = bpe.ByteBpe(file.read())
+    tracemalloc.start()
+    for number in range(150_000):
+        own.encode(str(number))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 20_000_000
+
+
 def test_word_ids_stay_right_when_the_memory_starts_afresh(monkeypatch):
     path = os.path.join(VOCABULARIES, token_files.VOCABULARY)
     monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 3)
