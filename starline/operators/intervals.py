@@ -83,21 +83,39 @@ def interval_join(
     return _binned_join(points, valid, at, begin, end, _check_bin_days(bin_days), broadcast_rows, policy)
 
 
-def _binned_join(points, valid, at, begin, end, width, broadcast_rows, policy) -> DataFrame:
-    bin_of = {c: F.floor(_day_number(F.col(c)) / width) for c in (at, begin, end)}
-    point_cols, interval_cols = list(points.columns), list(valid.columns)
+def keeps_points_in_place(
+    intervals: DataFrame, begin: str, end: str, *, bin_days: int | None = None, broadcast_rows: int = BROADCAST_ROWS
+) -> bool:
+    """Whether ``interval_join`` broadcasts these intervals, so that no point changes its partition."""
+    valid = _valid_intervals(intervals, begin, end)
+    if bin_days is None and fits_broadcast(valid, broadcast_rows):
+        return True
+    return _bins(valid, begin, end, bin_days or 1)[2] <= broadcast_rows
+
+
+def _bin(column: str, width: int) -> Column:
+    return F.floor(_day_number(F.col(column)) / width)
+
+
+def _clamped(column: str, width: int, low: int, high: int) -> Column:
+    return F.when(_bin(column, width).isNotNull(), F.least(F.greatest(_bin(column, width), F.lit(low)), F.lit(high)))
+
+
+def _bins(valid: DataFrame, begin: str, end: str, width: int) -> tuple[int, int, int]:
+    """The first and the last bin, and the number of (interval, bin) rows, counted without building them."""
     # Days before the first end or after the last begin are all alike, so they share a bin:
     # an open-ended interval then has no more bins than the calendar between the two.
-    span = valid.select(F.min(bin_of[end]).alias("a"), F.max(bin_of[begin]).alias("b")).first()
+    span = valid.select(F.min(_bin(end, width)).alias("a"), F.max(_bin(begin, width)).alias("b")).first()
     low, high = sorted((span["a"] or 0, span["b"] or 0))
+    length = _clamped(end, width, low, high) - _clamped(begin, width, low, high) + 1
+    return low, high, valid.select(F.coalesce(F.sum(length), F.lit(0)).alias("n")).first()["n"]
 
-    def clamped(column: str) -> Column:
-        return F.when(bin_of[column].isNotNull(), F.least(F.greatest(bin_of[column], F.lit(low)), F.lit(high)))
 
-    first, last = clamped(begin), clamped(end)
-    keyed = points.withColumn(_P_BIN, clamped(at))
-    # The number of (interval, bin) rows, counted without building them.
-    bins = valid.select(F.coalesce(F.sum(last - first + 1), F.lit(0)).alias("n")).first()["n"]
+def _binned_join(points, valid, at, begin, end, width, broadcast_rows, policy) -> DataFrame:
+    point_cols, interval_cols = list(points.columns), list(valid.columns)
+    low, high, bins = _bins(valid, begin, end, width)
+    first, last = _clamped(begin, width, low, high), _clamped(end, width, low, high)
+    keyed = points.withColumn(_P_BIN, _clamped(at, width, low, high))
     binned = valid.withColumn(_BIN, F.explode(F.sequence(first, last)))
     if bins <= broadcast_rows:
         cond = (F.col(_P_BIN) == F.col(_BIN)) & _holds(at, begin, end)

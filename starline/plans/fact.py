@@ -23,8 +23,8 @@ Plan shape, chosen for very large inputs:
   side commute with the line-release join, so the rows are the same.
 * Shipments are joined to the releases, which then meet the enriched lines once. The
   release rows are shuffled twice before the final order: for the shipper lookup and for
-  the line join. Neither carries periods, which are looked up afterwards, and columns
-  computed from others are added after the final order.
+  the line join. No shuffle carries periods, which are looked up once the rows are where
+  the final order has them, nor columns computed from others.
 * Hot keys (a blanket order's line, a part on many lines, a ship-to on many POs) are
   counted on the source tables and salted; NULL keys of preserved sides are spread.
 * Periods are joined by day bins against a broadcast copy of the (size-checked)
@@ -35,17 +35,14 @@ Plan shape, chosen for very large inputs:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starline.functions.casts import safe_int
 from starline.functions.labels import quarter_label
 from starline.functions.measures import amount, quantity_remaining
-from starline.operators.intervals import BROADCAST_ROWS, interval_join
+from starline.operators.intervals import BROADCAST_ROWS, interval_join, keeps_points_in_place
 from starline.operators.joins import key_join
-from starline.operators.rows import sort_nulls_first
 from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys_many
 from starline.sources.schemas import typed_source
 
@@ -165,7 +162,7 @@ def sales_release_fact(
     shipper_dim: DataFrame,
     *,
     ordered: bool = True,
-    arrange: Callable[[DataFrame], DataFrame] | None = None,
+    part: tuple[str, Column] | None = None,
     period_bin_days: int | None = 1,
     broadcast_rows: int = BROADCAST_ROWS,
     policy: SkewPolicy = DEFAULT_POLICY,
@@ -173,8 +170,9 @@ def sales_release_fact(
     """The sales-release fact from the line, PO, price and period sources and four dimensions.
 
     ``ordered=False`` skips the final sort, for callers that aggregate the rows.
-    ``arrange`` puts them in another order instead, before the columns computed from others
-    are added; columns that it adds are kept. ``period_bin_days=None`` assigns periods with a broadcast nested loop instead of bins.
+    ``part`` names and computes one more column, which rises with the ship date; each task's
+    rows are ordered by it first. ``period_bin_days=None`` assigns periods with a broadcast
+    nested loop instead of bins.
     """
     line_type = release_dim.schema["po_line_key"].dataType
     hot = hot_keys_many(
@@ -204,11 +202,7 @@ def sales_release_fact(
         F.col("period_display").alias("r_period"),
         F.col("quarter_group").alias("r_quarter_group"),
     )
-    placed = interval_join(
-        joined, periods, "r_ship_date", "c_begin", "c_end",
-        bin_days=period_bin_days, broadcast_rows=broadcast_rows, policy=policy,
-    )
-    rows = placed.select(
+    rows = joined.select(
         F.col("f_po_key").alias("po_key"),
         F.col("f_part_key").alias("part_key"),
         F.col("f_customer").alias("customer_address_no"),
@@ -219,22 +213,34 @@ def sales_release_fact(
         F.col("f_price").alias("price"),
         F.col("r_ship_date").alias("ship_date"),
         F.col("r_due_date").alias("customer_due_date"),
-        F.col("r_period").alias("period"),
-        "r_quarter_group",
     )
-    own = set(rows.columns)
-    if arrange is not None:
-        rows = arrange(rows)
-    elif ordered:
-        rows = sort_nulls_first(rows, "ship_date", ["release_key"])
+
+    def with_periods(rows: DataFrame) -> DataFrame:
+        return interval_join(
+            rows, periods, "ship_date", "c_begin", "c_end",
+            bin_days=period_bin_days, broadcast_rows=broadcast_rows, policy=policy,
+        )
+
+    if not ordered:
+        rows = with_periods(rows)
+    else:
+        # Ranges first and their order last: a sort below a join would be dropped.
+        ranges = F.col("ship_date").asc_nulls_first(), F.col("release_key").asc_nulls_first()
+        if keeps_points_in_place(periods, "c_begin", "c_end", bin_days=period_bin_days, broadcast_rows=broadcast_rows):
+            rows = with_periods(rows.repartitionByRange(*ranges))
+        else:
+            rows = with_periods(rows).repartitionByRange(*ranges)
+        if part is not None:
+            rows = rows.withColumn(*part)
+        rows = rows.sortWithinPartitions(*([part[0]] if part else []), *ranges)
     computed = {
         "quantity_remaining": quantity_remaining("quantity_ordered", "quantity_shipped"),
         "amount": amount("quantity_ordered", "price"),
+        "period": F.col("r_period"),
         "quarter": quarter_label("r_quarter_group"),
     }
-    return rows.select(
-        *[computed[c].alias(c) if c in computed else c for c in FACT_COLUMNS], *[c for c in rows.columns if c not in own]
-    )
+    columns = [computed[c].alias(c) if c in computed else c for c in FACT_COLUMNS]
+    return rows.select(*columns, *([part[0]] if ordered and part else []))
 
 
 def fact_from_sources(

@@ -42,12 +42,6 @@ def month_checksums(releases: DataFrame) -> dict[str, str]:
     return {r["month"]: f"{r['n']}:{r['rows']}" for r in totals.collect()}
 
 
-def _by_month(fact: DataFrame) -> DataFrame:
-    """One range of months and dates per task, so that a month has few files."""
-    dated = fact.withColumn(MONTH, ship_month("ship_date"))
-    return dated.repartitionByRange(MONTH, "ship_date", "release_key").sortWithinPartitions(MONTH, "ship_date")
-
-
 def _checksum_table(table: str) -> str:
     return f"{table}_months"
 
@@ -85,7 +79,8 @@ def update_fact(
     touched = releases if known is None else releases.where(ship_month("ship_date").isin(months))
     changed = {**sources, "src_release": touched}
     built = {**dimensions, "dim_release": build_dimension("dim_release", changed, policy=policy)}
-    fact = fact_from_sources(changed, built, arrange=_by_month, policy=policy)
+    # A task has one range of ship dates, so a month has few files.
+    fact = fact_from_sources(changed, built, part=(MONTH, ship_month("ship_date")), policy=policy)
     replace_parts(fact, table, MONTH, None if known is None else months)
     checksums = spark.createDataFrame([*current.items()], "month string, checksum string")
     replace_table(checksums.coalesce(1), _checksum_table(table), properties={INPUTS_KEY: others})

@@ -185,3 +185,16 @@ def test_fact_plan_stays_in_the_jvm(spark):
         assert operator not in plan
     nested = fact_from_sources(s, golden_dimensions(s), period_bin_days=None)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in nested and "BroadcastNestedLoopJoin" in nested
+
+
+def test_rows_take_their_places_before_they_carry_periods(spark):
+    s = golden_sources(spark)
+    fact = fact_from_sources(s, golden_dimensions(s))
+    plan = fact._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    at = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
+    end = next((i for i in range(at + 1, len(plan)) if depths[i] <= depths[at]), len(plan))
+    assert any("period_display" in line for line in plan[end:])
+    assert not any("period_display" in line for line in plan[at:end])
+    dates = [r["ship_date"] for r in fact.collect()]
+    assert dates == sorted(dates, key=lambda d: (d is not None, d))
