@@ -14,7 +14,10 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from starline.functions.casts import safe_int
+from starline.operators.prefilter import candidates
 from starline.operators.skew import DEFAULT_POLICY, SkewPolicy
 from starline.plans.dimensions import build_dimension
 from starline.plans.fact import fact_from_sources
@@ -56,6 +59,15 @@ def _stored_checksums(spark, table: str, others: str) -> dict[str, str] | None:
     return {r["month"]: r["checksum"] for r in spark.table(known).collect()}
 
 
+def _near(rows: DataFrame, key: str, releases: DataFrame, release_column: str) -> DataFrame:
+    """The rows without most of those whose key no release names in this column, read as an integer."""
+    key_type = rows.schema[key].dataType
+    if not isinstance(key_type, IntegralType):
+        return rows
+    named = safe_int(release_column, releases.schema[release_column].dataType).try_cast(key_type)
+    return candidates(rows, key, releases.select(named.alias("named")).distinct())
+
+
 def update_fact(
     sources: dict[str, DataFrame],
     dimensions: dict[str, DataFrame],
@@ -76,9 +88,15 @@ def update_fact(
     months = sorted(m for m in {*current, *(known or {})} if known is None or current.get(m) != known.get(m))
     if not months:
         return []
-    touched = releases if known is None else releases.where(ship_month("ship_date").isin(months))
-    changed = {**sources, "src_release": touched}
-    built = {**dimensions, "dim_release": build_dimension("dim_release", changed, policy=policy)}
+    changed, built = {**sources, "src_release": releases}, dict(dimensions)
+    if known is not None:
+        touched = releases.where(ship_month("ship_date").isin(months))
+        changed["src_release"] = touched
+        # Lines, prices and shipments of other releases can't be in these months.
+        for name in ("src_po_line", "src_price"):
+            changed[name] = _near(typed_source(sources[name], name), "po_line_key", touched, "po_line_key")
+        built["dim_shipper"] = _near(dimensions["dim_shipper"], "release_key", touched, "release_key")
+    built["dim_release"] = build_dimension("dim_release", changed, policy=policy)
     # A task has one range of ship dates, so a month has few files.
     fact = fact_from_sources(changed, built, part=(MONTH, ship_month("ship_date")), policy=policy)
     replace_parts(fact, table, MONTH, None if known is None else months)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import bag, rows_of
 from starline.operators import SkewPolicy, apply_changes, asof_join
+from starline.operators.prefilter import candidates
 from starline.plans import DIMENSIONS, build_dimension, fact_from_sources, refresh, resume_refresh
 from starline.plans.fact_update import update_fact
 from starline.plans.part_history import add_export
@@ -61,6 +62,17 @@ def test_changes_apply_once_in_any_order(spark):
     assert rows_of(apply_changes(once, changes, "k", "n", "what")) == rows_of(once)
 
 
+def test_only_rows_that_may_have_changed_are_compared(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    rows = rows.union(spark.createDataFrame([(None, 2), ("7", 3)], "k string, v int"))
+    keys = spark.range(0, 20_000, 100).select(F.col("id").cast("string").alias("changed"))
+    found = candidates(rows, "k", keys)
+    assert {r["changed"] for r in keys.collect()} <= {r["k"] for r in found.collect()}
+    assert found.count() < 400
+    changes = keys.select(F.lit(1).alias("n"), F.lit("delete").alias("what"), F.col("changed").alias("k"), F.lit(0).alias("v"))
+    assert apply_changes(rows, changes, "k", "n", "what").count() == 20_002 - 200
+
+
 def test_parts_are_replaced_alone(spark, monkeypatch):
     table = _table(spark, "parts")
 
