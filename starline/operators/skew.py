@@ -12,9 +12,9 @@ address a tenth of all POs), that task holds the whole key. Two remedies live he
   the preserved side's NULL-key rows, and they all hash to one partition. They get a
   negative salt that no other row has, so they spread and still match nothing.
 
-Hot keys are found with one grouped count over the skewed side's key (partial
-aggregation runs before the shuffle, so this reads one column and moves one row per
-key and task). Only keys above ``SkewPolicy.hot_rows`` are kept, at most
+Hot keys are found by counting the skewed side's rows in ``COUNTED_GROUPS`` groups of
+keys, which moves no more than that many rows per task. Only the keys of groups that are
+large enough to hold a hot key are then counted one by one. Only keys above ``SkewPolicy.hot_rows`` are kept, at most
 ``hot_keys`` of them, so the table that is broadcast has a proven size bound.
 Salting changes only how rows are spread, never which rows are returned.
 """
@@ -31,6 +31,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 HOT_KEY = "__hot_key"
 HOT_SALTS = "__hot_salts"
+COUNTED_GROUPS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -90,11 +91,22 @@ def hot_keys_many(
     specs = {name: specs[name] for name in least}
     if not specs:
         return out
+    group = F.pmod(F.xxhash64(HOT_KEY), F.lit(COUNTED_GROUPS))
+    keys = {name: df.select(_col(key).alias(HOT_KEY)).where(F.col(HOT_KEY).isNotNull()) for name, (df, key) in specs.items()}
+    large = [
+        df.groupBy(group.alias("group")).count().where(F.col("count") > least[name]).select(F.lit(name).alias("spec"), "group")
+        for name, df in keys.items()
+    ]
+    groups: dict[str, list[int]] = {}
+    for row in reduce(DataFrame.unionByName, large).collect():
+        groups.setdefault(row["spec"], []).append(row["group"])
+    if not groups:
+        return out
+    specs = {name: specs[name] for name in groups}
     branches, types = [], {}
-    for name, (df, key) in specs.items():
-        keyed = df.select(_col(key).alias(HOT_KEY))
-        types[name] = keyed.schema[0].dataType
-        counts = keyed.where(F.col(HOT_KEY).isNotNull()).groupBy(HOT_KEY).count()
+    for name in specs:
+        types[name] = keys[name].schema[0].dataType
+        counts = keys[name].where(group.isin(groups[name])).groupBy(HOT_KEY).count()
         heavy = counts.where(F.col("count") > least[name])
         branches.append(heavy.select(F.lit(name).alias("spec"), F.col(HOT_KEY).cast("string").alias(HOT_KEY), "count"))
     union = branches[0]

@@ -21,10 +21,11 @@ Plan shape, chosen for very large inputs:
   fraction of the releases. The customer lookup is joined to the PO headers, at PO
   level, before they meet the lines. Left joins whose conditions touch only the line
   side commute with the line-release join, so the rows are the same.
-* Shipments are joined to the releases, which then meet the enriched lines once. The
-  release rows are shuffled twice before the final order: for the shipper lookup and for
-  the line join. No shuffle carries periods, which are looked up once the rows are where
-  the final order has them, nor columns computed from others.
+* Release rows are shuffled whole once before the final order, by line. Shipments come to
+  them there: a shuffle of the releases' keys alone finds the line of each shipment.
+* Both lookups of a line's PO use one shuffle, by the PO key read leniently.
+* No shuffle carries periods, which are looked up once the rows are where the final order
+  has them, nor columns computed from others.
 * Hot keys (a blanket order's line, a part on many lines, a ship-to on many POs) are
   counted on the source tables and salted; NULL keys of preserved sides are spread.
 * Periods are joined by day bins against a broadcast copy of the (size-checked)
@@ -35,15 +36,15 @@ Plan shape, chosen for very large inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starline.functions.casts import safe_int
+from starline.functions.casts import lax_int, safe_int
 from starline.functions.labels import quarter_label
 from starline.functions.measures import amount, quantity_remaining
 from starline.operators.intervals import BROADCAST_ROWS, interval_join, keeps_points_in_place
 from starline.operators.joins import key_join
-from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys_many
+from starline.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys_many, replicate_rows, salt_rows, zero_salt
 from starline.sources.schemas import typed_source
 
 FACT_COLUMNS = (
@@ -95,16 +96,26 @@ def enriched_lines(
         hot="left", hot_table=hot_customers, salt_by=["s_po_text"], policy=policy,
     ).select("s_po", "c_key")
 
+    line_po_type = po_line.schema["po_key"].dataType
     lines = po_line.select(
         F.col("po_line_key").alias("f_line"),
-        F.col("po_key").alias("l_po_text"),
+        lax_int("po_key", line_po_type).alias("l_po"),
+        safe_int("po_key", line_po_type).isNotNull().alias("l_po_whole"),
         F.col("part_key").alias("l_part_text"),
     )
+    lines = salt_rows(lines, "l_po", "l_salt", None, policy=policy)
     # PO header on int(header key) = lenient(line key), for the ship-to customer.
-    lines = key_join(lines, header_customer, "l_po_text", "s_po", "left", policy=policy)
-    # PO dimension on lenient(dimension key) = int(line key).
-    pos = po_dim.select(F.col("po_key").alias("f_po_key"))
-    lines = key_join(lines, pos, "l_po_text", "f_po_key", "left", cast="left", policy=policy)
+    header_customer = header_customer.withColumn("s_salt", zero_salt("s_po"))
+    same_header = (F.col("l_po") == F.col("s_po")) & (F.col("l_salt") == F.col("s_salt"))
+    lines = lines.join(header_customer, same_header, "left")
+    # PO dimension on lenient(dimension key) = int(line key). A key that is an integer reads
+    # the same leniently, so the lines are already where this join has them.
+    pos = po_dim.select(
+        F.col("po_key").alias("f_po_key"), lax_int("po_key", po_dim.schema["po_key"].dataType).alias("d_po")
+    ).where(F.col("d_po").isNotNull())
+    pos = pos.withColumn("d_salt", zero_salt("d_po"))
+    same_po = (F.col("l_po") == F.col("d_po")) & (F.col("l_salt") == F.col("d_salt")) & F.col("l_po_whole")
+    lines = lines.join(pos, same_po, "left").select("f_line", "l_part_text", "s_po", "c_key", "f_po_key")
     # Part dimension on part_key = int(line part key); one part can be on many lines.
     parts = part_dim.select(F.col("part_key").alias("f_part_key"))
     lines = key_join(
@@ -124,30 +135,43 @@ def enriched_lines(
     )
 
 
-def enriched_releases(
-    release_dim: DataFrame, shipper_dim: DataFrame, *, policy: SkewPolicy = DEFAULT_POLICY
+def shipped_releases(
+    release_dim: DataFrame, shipper_dim: DataFrame, hot_lines: DataFrame | None = None, *, policy: SkewPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Releases that can meet a line, with their shipments.
+    """Releases that can meet a line, with their shipments, partitioned by line.
 
     A release whose line key cannot be read as an integer can never meet a line, so
-    it is dropped here, before any shuffle.
+    it is dropped here, before any shuffle. The releases of
+    ``hot_lines`` are split further, by ``r_salt``.
     """
     line_type = release_dim.schema["po_line_key"].dataType
     releases = release_dim.select(
         F.col("release_key").alias("r_release_key"),
-        safe_int("po_line_key", line_type).alias("r_line"),
+        # In the type of the lines' own key: rows of another type would be placed elsewhere.
+        safe_int("po_line_key", line_type).cast("bigint").alias("r_line"),
         F.col("quantity_ordered").alias("r_ordered"),
         F.col("quantity_shipped").alias("r_shipped"),
         F.col("ship_date").alias("r_ship_date"),
         F.col("due_date").alias("r_due_date"),
     ).where(F.col("r_line").isNotNull())
-    shipments = shipper_dim.select(
-        F.col("release_key").alias("h_release_key"),
-        F.col("shipper_key").alias("r_shipper_key"),
-    )
-    return key_join(
-        releases, shipments, "r_release_key", "h_release_key", "left", cast="left", policy=policy
-    ).drop("h_release_key")
+    place = ["r_line"]
+    if hot_lines is not None:
+        releases = salt_rows(releases, "r_line", "r_salt", hot_lines, [F.col("r_release_key")], spread_nulls=False, policy=policy)
+        place.append("r_salt")
+    release_key = safe_int("r_release_key", release_dim.schema["release_key"].dataType)
+    # Each key once for each place, so that repeated releases don't multiply their shipments.
+    keys = releases.select(release_key.alias("k_release"), *place).where(F.col("k_release").isNotNull()).repartition("k_release").distinct()
+    shipment_key = lax_int("release_key", shipper_dim.schema["release_key"].dataType)
+    shipments = shipper_dim.select(shipment_key.alias("h_release"), F.struct("shipper_key").alias("h_shipment"))
+    placed = keys.join(shipments, F.col("k_release") == F.col("h_release")).drop("h_release")
+    # Gathered by a window, as a join by line and release would shuffle both by the two keys,
+    # and then the releases once more to meet the lines.
+    both = releases.unionByName(placed, allowMissingColumns=True).repartition(*place)
+    both = both.withColumn("k_release", F.coalesce("k_release", release_key))
+    of_release = F.collect_list("h_shipment").over(Window.partitionBy(*place, "k_release"))
+    joined = both.withColumn("r_shipments", of_release).where(F.col("h_shipment").isNull())
+    joined = joined.withColumn("r_shipment", F.explode_outer("r_shipments"))
+    return joined.withColumn("r_shipper_key", F.col("r_shipment.shipper_key")).drop("k_release", "h_shipment", "r_shipments", "r_shipment")
 
 
 def sales_release_fact(
@@ -187,15 +211,12 @@ def sales_release_fact(
         po_line, po, price, part_dim, po_dim, customer_dim,
         hot_customers=hot["customers"], hot_parts=hot["parts"], policy=policy,
     )
-    releases = enriched_releases(release_dim, shipper_dim, policy=policy)
-    if hot["lines"] is None:
-        # No line is hot: a plain equi-join, which keeps the lines' partitioning by line.
-        joined = releases.join(lines, F.col("r_line") == F.col("f_line"), "inner")
-    else:
-        joined = key_join(
-            releases, lines, "r_line", "f_line", "inner",
-            hot="left", hot_table=hot["lines"], salt_by=["r_release_key"], policy=policy,
-        )
+    releases = shipped_releases(release_dim, shipper_dim, hot["lines"], policy=policy)
+    same_line = F.col("r_line") == F.col("f_line")
+    if hot["lines"] is not None:
+        lines = replicate_rows(lines, "f_line", "f_salt", hot["lines"])
+        same_line = same_line & (F.col("r_salt") == F.col("f_salt"))
+    joined = releases.join(lines, same_line, "inner")
     periods = period.select(
         F.col("begin_date").alias("c_begin"),
         F.col("end_date").alias("c_end"),

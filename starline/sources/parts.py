@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.sources.catalog import quote_name
-from starline.sources.tables import PARTS_KEY, new_version, show_rows, stored_properties, text_literal
+from starline.sources.tables import PARTS_KEY, new_version, show_rows, storage_options, stored_properties, text_literal
 
 MOST_VERSIONS = 30
 
@@ -45,7 +45,7 @@ def replace_parts(
     namespace, _ = table.rsplit(".", 1)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)}")
     physical = new_version(table)
-    df.write.partitionBy(part).saveAsTable(physical)
+    df.write.format("parquet").options(**storage_options("parquet")).partitionBy(part).saveAsTable(physical)
     versions = [*versions, (physical, parts)]
     columns = ", ".join(quote_name(c) for c in df.columns if c != part)
     selects = [

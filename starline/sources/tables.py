@@ -127,6 +127,11 @@ def show_rows(spark: SparkSession, table: str, query: str, properties: dict[str,
     _show(spark, table, query, properties)
 
 
+def storage_options(format: str) -> dict[str, str]:
+    """How the files of a stored table are written: Parquet with zstd, which takes less room than Spark's default."""
+    return {"compression": "zstd"} if format == "parquet" else {}
+
+
 def replace_table(
     df: DataFrame,
     table: str,
@@ -145,14 +150,14 @@ def replace_table(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)}")
     props = {FORMAT_KEY: format, **(properties or {})}
     if direct:
-        writer = df.write.format(format).mode("overwrite")
+        writer = df.write.format(format).options(**storage_options(format)).mode("overwrite")
         writer.saveAsTable(table)
         _set_properties(spark, table, props)
         return table
 
     show_renamed(spark, table)
     physical = new_version(table)
-    df.write.format(format).saveAsTable(physical)
+    df.write.format(format).options(**storage_options(format)).saveAsTable(physical)
 
     show_rows(spark, table, f"SELECT * FROM {quote_name(physical)}", {**props, VERSION_KEY: physical})
     written = _written.setdefault((spark.sparkContext.applicationId, table), [])

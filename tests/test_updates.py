@@ -117,6 +117,25 @@ def test_fact_update_writes_only_changed_months(spark, tmp_path):
     assert len(update_fact({**changed, **prices}, dimensions, table)) == 3
 
 
+def _shuffles_of(node, column: str) -> int:
+    """How many shuffles of a physical plan carry the column."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return _shuffles_of(node.initialPlan(), column)
+    below = sum(_shuffles_of(node.children().apply(i), column) for i in range(node.children().size()))
+    return below + (node.nodeName() == "Exchange" and f"{column}#" in node.output().mkString(","))
+
+
+def test_releases_are_shuffled_whole_once_to_meet_lines_and_shipments(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sources = golden_sources(spark)
+        fact = fact_from_sources(sources, {d: build_dimension(d, sources) for d in DIMENSIONS}, ordered=False)
+        assert _shuffles_of(fact._jdf.queryExecution().executedPlan(), "r_ship_date") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_every_export_can_be_rebuilt_from_the_history(spark):
     rng, table = random.Random(3), _table(spark, "history")
     schema = "part_key bigint, part_no string, name string, revision string"
